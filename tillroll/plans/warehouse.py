@@ -27,7 +27,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import date_key
@@ -39,6 +39,7 @@ from tillroll.schemas import (
     CARRIED, FACT_KEY, FACT_VALUES, HISTORY_COLUMNS, OPEN_END, TRACKED, VERSION_VIEW_COLUMNS,
 )
 from tillroll.sources.extracts import LandedExtracts, run_times
+from tillroll.session import path_exists
 from tillroll.sources.tables import publish_view
 
 RUN_COLUMNS = (
@@ -59,6 +60,7 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.landed = landed
+        self._done: list[tuple[int, dt.datetime]] | None = None
 
     # -- paths and partition reads ---------------------------------------------------------
 
@@ -82,19 +84,23 @@ class Warehouse:
 
     def run_log(self) -> DataFrame:
         """One row per completed batch with its counts (see ``batch_refresh``)."""
-        try:
-            df = self.spark.read.parquet(self._dir("runs"))
-        except Exception:
+        if not path_exists(self.spark, self._dir("runs")):
             schema = ", ".join(
                 f"{c} {'timestamp_ntz' if c == 'run_ts' else 'bigint'}" for c in RUN_COLUMNS
             )
             return self.spark.createDataFrame([], schema)
+        df = self.spark.read.parquet(self._dir("runs"))
         return df.withColumn("batch_no", F.col("batch_no").cast("bigint")).select(*RUN_COLUMNS)
 
     def completed(self) -> list[tuple[int, dt.datetime]]:
-        """Completed batches and their run instants, ascending (one small row per batch)."""
-        rows = self.run_log().select("batch_no", "run_ts").orderBy("batch_no").collect()
-        return [(r["batch_no"], r["run_ts"]) for r in rows]
+        """Completed batches and their run instants, ascending (one small row per batch).
+
+        Read once per warehouse object and kept up to date by :meth:`refresh`.
+        """
+        if self._done is None:
+            rows = self.run_log().select("batch_no", "run_ts").orderBy("batch_no").collect()
+            self._done = [(r["batch_no"], r["run_ts"]) for r in rows]
+        return list(self._done)
 
     def last_batch(self) -> int:
         done = self.completed()
@@ -110,6 +116,7 @@ class Warehouse:
 
     def refresh(self, batches: Iterable[int] | None = None) -> DataFrame:
         """Apply every landed batch not yet completed, in batch order; returns the run log."""
+        self._done = None
         done = {b for b, _ in self.completed()}
         wanted = None if batches is None else set(batches)
         prev = max(done) if done else None
@@ -121,7 +128,10 @@ class Warehouse:
                 break
             if prev is not None and batch_no < prev:
                 raise RuntimeError(f"batch {batch_no} landed after batch {prev} was applied")
-            self._apply(batch_no, run_ts, prev)
+            try:
+                self._apply(batch_no, run_ts, prev)
+            finally:
+                self._done = None
             prev = batch_no
         return self.run_log().orderBy("batch_no")
 
@@ -130,16 +140,23 @@ class Warehouse:
         ts = ts_literal(run_ts)
         manifest = self.landed.manifest().where(F.col("batch_no") == b)
 
+        # Row counts ride along with the writes as observed metrics: no extra scans.
+        def rows_of(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+            obs = Observation(name)
+            return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
         # Raw loads: a number field that is not a number fails here and nothing is marked.
         loads = (
             ("raw_stores", type_stores, "stores"),
             ("raw_sales", type_sales, "department"),
             ("raw_features", type_features, "fact"),
         )
+        observed = {}
         for table, typer, kind in loads:
-            typer(self.landed.text(kind), manifest).drop("batch_no").write.mode(
-                "overwrite"
-            ).parquet(self._part_dir(table, b))
+            typed, observed[table] = rows_of(
+                typer(self.landed.text(kind), manifest).drop("batch_no"), table
+            )
+            typed.write.mode("overwrite").parquet(self._part_dir(table, b))
         sales = self._read_part("raw_sales", b)
         stores = self._read_part("raw_stores", b)
         features = self._read_part("raw_features", b)
@@ -147,25 +164,30 @@ class Warehouse:
         runs = spark.createDataFrame([(b,)], "batch_no bigint").select(
             "batch_no", ts.alias("run_ts")
         )
-        enrich(sales, features, stores, runs).drop("batch_no").write.mode("overwrite").parquet(
-            self._part_dir("enriched", b)
-        )
+        wide, wide_obs = rows_of(enrich(sales, features, stores, runs).drop("batch_no"), "wide")
+        wide.write.mode("overwrite").parquet(self._part_dir("enriched", b))
         enriched = self._read_part("enriched", b)
 
         prev_date = None if prev is None else self._read_part("date_dim", prev).drop("batch_no")
         prev_store = None if prev is None else self._read_part("store_dim", prev).drop("batch_no")
-        update_date_dim(prev_date, enriched, ts).write.mode("overwrite").parquet(
-            self._part_dir("date_dim", b)
-        )
-        update_store_dim(prev_store, enriched, ts).write.mode("overwrite").parquet(
-            self._part_dir("store_dim", b)
-        )
+        dates, dates_obs = rows_of(update_date_dim(prev_date, enriched, ts), "dates")
+        dates.write.mode("overwrite").parquet(self._part_dir("date_dim", b))
+        pairs, pairs_obs = rows_of(update_store_dim(prev_store, enriched, ts), "pairs")
+        pairs.write.mode("overwrite").parquet(self._part_dir("store_dim", b))
 
         prev_open = None
         if prev is not None:
             prev_open = self.spark.read.parquet(f"{self._part_dir('history', prev)}/part=open")
         facts = batch_facts(enriched, FACT_KEY, FACT_VALUES)
         step = scd2_step(prev_open, facts, FACT_KEY, TRACKED, CARRIED, ts)
+        status_obs = Observation("status")
+        is_status = F.col("part") == "status"
+        step = step.observe(
+            status_obs,
+            *[F.count(F.when(is_status & (F.col("status") == s), 1)).alias(s)
+              for s in ("new", "changed", "same", "absent", "skipped")],
+            F.count(F.when(F.col("part") == "open", 1)).alias("open"),
+        )
         step.write.mode("overwrite").partitionBy("part").parquet(self._part_dir("history", b))
 
         status = self.spark.read.parquet(f"{self._part_dir('history', b)}/part=status")
@@ -173,23 +195,19 @@ class Warehouse:
             self._part_dir("quarantine", b)
         )
 
-        counts = {s: 0 for s in ("new", "changed", "same", "absent", "skipped")}
-        for r in status.groupBy("status").count().collect():
-            counts[r["status"]] = r["count"]
-        prev_run = None
+        counts = status_obs.get
+        prev_total = 0
         if prev is not None:
-            prev_run = self.run_log().where(F.col("batch_no") == prev).first()
-        prev_open_n = 0 if prev_run is None else prev_run["open_versions"]
-        prev_total = 0 if prev_run is None else prev_run["total_versions"]
+            prev_total = self.run_log().where(F.col("batch_no") == prev).first()["total_versions"]
         record = (
             b, run_ts,
-            self._read_part("raw_sales", b).count(),
-            enriched.count(),
+            observed["raw_sales"].get["rows"],
+            wide_obs.get["rows"],
             counts["new"], counts["changed"], counts["same"], counts["absent"], counts["skipped"],
-            prev_open_n + counts["new"],
+            counts["open"],
             prev_total + counts["new"] + counts["changed"],
-            self._read_part("date_dim", b).count(),
-            self._read_part("store_dim", b).count(),
+            dates_obs.get["rows"],
+            pairs_obs.get["rows"],
         )
         schema = ", ".join(
             f"{c} {'timestamp_ntz' if c == 'run_ts' else 'bigint'}" for c in RUN_COLUMNS

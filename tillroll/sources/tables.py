@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import path_exists
+
 
 def replace_table(df: DataFrame, root: str) -> str:
     """Write ``df`` as the new version of the table at ``root`` and publish it; returns its path."""
@@ -26,10 +28,10 @@ def replace_table(df: DataFrame, root: str) -> str:
 
 
 def published_version(spark: SparkSession, root: str) -> str | None:
-    try:
-        log = spark.read.schema("version string").json(f"{root.rstrip('/')}/_published")
-    except Exception:
+    published = f"{root.rstrip('/')}/_published"
+    if not path_exists(spark, published):
         return None
+    log = spark.read.schema("version string").json(published)
     row = log.agg(F.max("version").alias("v")).first()
     return None if row is None else row["v"]
 
