@@ -70,15 +70,16 @@ class Warehouse:
     def _part_dir(self, table: str, batch_no: int) -> str:
         return f"{self._dir(table)}/batch_no={batch_no}"
 
+    def _read_table(self, table: str) -> DataFrame:
+        df = self.spark.read.option("basePath", self._dir(table)).parquet(self._dir(table))
+        return df.withColumn("batch_no", F.col("batch_no").cast("bigint"))
+
     def _read_part(self, table: str, batch_no: int) -> DataFrame:
-        return self.spark.read.parquet(self._part_dir(table, batch_no)).withColumn(
-            "batch_no", F.lit(batch_no).cast("bigint")
-        )
+        """One batch's partition (partition pruning keeps the scan to that folder)."""
+        return self._read_table(table).where(F.col("batch_no") == batch_no)
 
     def _read_upto(self, table: str, last: int) -> DataFrame:
-        df = self.spark.read.option("basePath", self._dir(table)).parquet(self._dir(table))
-        df = df.withColumn("batch_no", F.col("batch_no").cast("bigint"))
-        return df.where(F.col("batch_no") <= last)
+        return self._read_table(table).where(F.col("batch_no") <= last)
 
     # -- run bookkeeping --------------------------------------------------------------------
 
@@ -115,57 +116,97 @@ class Warehouse:
     # -- the pipeline ----------------------------------------------------------------------
 
     def refresh(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """Apply every landed batch not yet completed, in batch order; returns the run log."""
+        """Apply every landed batch not yet completed, in batch order; returns the run log.
+
+        The raw loads and the wide table of all pending batches are built first, each in one
+        job that scans the landed extracts once; dimensions and history then advance batch by
+        batch, since each batch's changes depend on the state the previous one left.
+        """
         self._done = None
         done = {b for b, _ in self.completed()}
         wanted = None if batches is None else set(batches)
         prev = max(done) if done else None
+        pending = []
         for batch_no, run_ts in self.landed_batches():
             if batch_no in done:
-                prev = batch_no
                 continue
             if wanted is not None and batch_no not in wanted:
                 break
             if prev is not None and batch_no < prev:
                 raise RuntimeError(f"batch {batch_no} landed after batch {prev} was applied")
+            pending.append((batch_no, run_ts))
+        if not pending:
+            return self.run_log().orderBy("batch_no")
+        try:
+            counts = self._load_pending(pending)
+        except Exception:
+            # Some pending batch does not load. Go batch by batch so that every batch before
+            # it still completes; the failing batch then raises and stops the refresh.
+            counts = None
+        for batch_no, run_ts in pending:
+            step_counts = counts if counts is not None else self._load_pending([(batch_no, run_ts)])
             try:
-                self._apply(batch_no, run_ts, prev)
+                self._apply(batch_no, run_ts, prev, step_counts)
             finally:
                 self._done = None
             prev = batch_no
         return self.run_log().orderBy("batch_no")
 
-    def _apply(self, b: int, run_ts: dt.datetime, prev: int | None) -> None:
-        spark = self.spark
-        ts = ts_literal(run_ts)
-        manifest = self.landed.manifest().where(F.col("batch_no") == b)
+    def _write_batches(self, df: DataFrame, table: str, batches: list[int]) -> Observation:
+        """Write ``df`` (with ``batch_no``) replacing only its batches' partitions of ``table``;
+        returns per-batch row counts observed during the write."""
+        obs = Observation(table)
+        df = df.observe(
+            obs, *[F.count(F.when(F.col("batch_no") == b, 1)).alias(str(b)) for b in batches]
+        )
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_no").parquet(self._dir(table)))
+        return obs
 
-        # Row counts ride along with the writes as observed metrics: no extra scans.
-        def rows_of(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-            obs = Observation(name)
-            return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    def _load_pending(self, pending: list[tuple[int, dt.datetime]]) -> dict[str, dict[int, int]]:
+        """Raw loads and the wide table of every pending batch, one job per table.
 
-        # Raw loads: a number field that is not a number fails here and nothing is marked.
+        A number field that is not a number fails the raw load job; since nothing is marked
+        complete, every pending batch stays pending and the last complete state is untouched.
+        """
+        spark = self.spark
+        batches = [b for b, _ in pending]
+        manifest = self.landed.manifest().where(F.col("batch_no").isin(batches))
+        counts: dict[str, dict[int, int]] = {}
         loads = (
             ("raw_stores", type_stores, "stores"),
             ("raw_sales", type_sales, "department"),
             ("raw_features", type_features, "fact"),
         )
-        observed = {}
         for table, typer, kind in loads:
-            typed, observed[table] = rows_of(
-                typer(self.landed.text(kind), manifest).drop("batch_no"), table
-            )
-            typed.write.mode("overwrite").parquet(self._part_dir(table, b))
-        sales = self._read_part("raw_sales", b)
-        stores = self._read_part("raw_stores", b)
-        features = self._read_part("raw_features", b)
-
-        runs = spark.createDataFrame([(b,)], "batch_no bigint").select(
-            "batch_no", ts.alias("run_ts")
+            obs = self._write_batches(typer(self.landed.text(kind), manifest), table, batches)
+            counts[table] = {b: obs.get[str(b)] for b in batches}
+        runs = spark.createDataFrame(
+            [(b, ts.strftime("%Y-%m-%d %H:%M:%S.%f")) for b, ts in pending],
+            "batch_no bigint, run_ts string",
+        ).select("batch_no", F.col("run_ts").cast("timestamp_ntz"))
+        picked = F.col("batch_no").isin(batches)
+        wide = enrich(
+            self._read_table("raw_sales").where(picked),
+            self._read_table("raw_features").where(picked),
+            self._read_table("raw_stores").where(picked),
+            runs,
         )
-        wide, wide_obs = rows_of(enrich(sales, features, stores, runs).drop("batch_no"), "wide")
-        wide.write.mode("overwrite").parquet(self._part_dir("enriched", b))
+        obs = self._write_batches(wide, "enriched", batches)
+        counts["enriched"] = {b: obs.get[str(b)] for b in batches}
+        return counts
+
+    def _apply(
+        self, b: int, run_ts: dt.datetime, prev: int | None, counts: dict[str, dict[int, int]]
+    ) -> None:
+        spark = self.spark
+        ts = ts_literal(run_ts)
+
+        def rows_of(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+            obs = Observation(name)
+            return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+        sales = self._read_part("raw_sales", b)
         enriched = self._read_part("enriched", b)
 
         prev_date = None if prev is None else self._read_part("date_dim", prev).drop("batch_no")
@@ -195,17 +236,17 @@ class Warehouse:
             self._part_dir("quarantine", b)
         )
 
-        counts = status_obs.get
+        st = status_obs.get
         prev_total = 0
         if prev is not None:
             prev_total = self.run_log().where(F.col("batch_no") == prev).first()["total_versions"]
         record = (
             b, run_ts,
-            observed["raw_sales"].get["rows"],
-            wide_obs.get["rows"],
-            counts["new"], counts["changed"], counts["same"], counts["absent"], counts["skipped"],
-            counts["open"],
-            prev_total + counts["new"] + counts["changed"],
+            counts["raw_sales"][b],
+            counts["enriched"][b],
+            st["new"], st["changed"], st["same"], st["absent"], st["skipped"],
+            st["open"],
+            prev_total + st["new"] + st["changed"],
             dates_obs.get["rows"],
             pairs_obs.get["rows"],
         )
