@@ -1,4 +1,4 @@
-"""Run reference SQL on DuckDB over the landed tables and compare it with a Spark result."""
+"""Run a SQL statement on DuckDB over the landed tables and compare it with a Spark result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement agrees with it on DuckDB over the same tables.
+"""Every job with a SQL statement of its result agrees with it on DuckDB over the same tables.
 
 The statements compute the warehouse independently (one window pass over all batches instead
 of the batch-by-batch pipeline). They run on the smallest scale and on the odd tables, which

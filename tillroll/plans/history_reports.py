@@ -6,13 +6,9 @@ narrow columns followed by one keyed aggregation or join.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.dims import date_attributes
-from tillroll.operators.star import total_of
 from tillroll.plans.context import open_warehouse
 from tillroll.plans.warehouse_sql import WAREHOUSE_CTES
 from tillroll.schemas import FACT_KEY, TRACKED
@@ -156,9 +152,7 @@ def date_holiday_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return date_holiday_changes_of(open_warehouse(spark, source_dir).enriched())
 
 
-__all__ = ["date_attributes", "reduce", "total_of"]
-
-# Reference statements of the reports above, checked against the jobs on DuckDB by the tests.
+# SQL statements of the reports above; the tests run them on DuckDB and compare them with the jobs.
 
 VERSION_COUNTS_SQL = WAREHOUSE_CTES + """
 SELECT versions, count(*) AS keys FROM (

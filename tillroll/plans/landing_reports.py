@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import null_tokens, us_date
 from tillroll.operators.scd import differs
-from tillroll.operators.star import total_of
 from tillroll.plans.context import open_warehouse
 from tillroll.plans.warehouse_sql import WAREHOUSE_CTES
 from tillroll.sources.extracts import LandedExtracts
@@ -210,9 +209,7 @@ def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_distinct_counts_of(open_warehouse(spark, source_dir).raw("raw_sales"))
 
 
-__all__ = ["total_of"]
-
-# Reference statements of the reports above, checked against the jobs on DuckDB by the tests.
+# SQL statements of the reports above; the tests run them on DuckDB and compare them with the jobs.
 
 SALES_DEDUP_SQL = WAREHOUSE_CTES + """
 SELECT batch_no, store_id, dept_id, dt, weekly_sales, isholiday, count(*) AS copies

@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import key_date
 from tillroll.operators.enrich import enrich
 from tillroll.operators.loads import type_features, type_sales, type_stores
 from tillroll.plans.context import open_warehouse
 from tillroll.plans.warehouse_sql import WAREHOUSE_CTES
 from tillroll.plans.warehouse import RUN_COLUMNS
-from tillroll.schemas import ENRICHED_COLUMNS, FACT_KEY, HISTORY_COLUMNS, MEASURES
+from tillroll.schemas import ENRICHED_COLUMNS, FACT_KEY, MEASURES
 from tillroll.sources.extracts import LandedExtracts, run_times
 from tillroll.sources.tables import read_table, replace_table
 
@@ -124,15 +123,9 @@ def facts_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-__all__ = [
-    "HISTORY_COLUMNS", "batch_refresh", "current_facts", "date_dim", "facts_as_of", "full_reload",
-    "key_date", "load_features", "load_sales", "load_stores", "rejected_sales_rows",
-    "sales_enriched", "sales_enriched_unstored", "sales_history", "sales_versions", "scd2_changes",
-    "store_dim",
-]
 
 
-# Reference statements of the results above, checked against the jobs on DuckDB by the tests.
+# SQL statements of the results above; the tests run them on DuckDB and compare them with the jobs.
 
 _MEASURES_SQL = ", ".join(MEASURES)
 

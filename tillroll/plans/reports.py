@@ -369,7 +369,7 @@ def approx_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_sales_quantiles_of(_current(spark, source_dir))
 
 
-# Reference statements of the reports above, checked against the jobs on DuckDB by the tests.
+# SQL statements of the reports above; the tests run them on DuckDB and compare them with the jobs.
 
 _TYPED = "current c LEFT JOIN store_dim sd ON sd.store_id = c.store_id AND sd.dept_id = c.dept_id"
 _SW = """store_weeks AS (
