@@ -116,7 +116,8 @@ class Warehouse:
     # -- the pipeline ----------------------------------------------------------------------
 
     def refresh(self, batches: Iterable[int] | None = None) -> DataFrame:
-        """Apply every landed batch not yet completed, in batch order; returns the run log.
+        """Apply every landed batch not yet completed, in batch order, then publish the
+        ``sales_versions`` view; returns the run log.
 
         The raw loads and the wide table of all pending batches are built first, each in one
         job that scans the landed extracts once; dimensions and history then advance batch by
@@ -150,6 +151,7 @@ class Warehouse:
             finally:
                 self._done = None
             prev = batch_no
+        self.versions("sales_versions")
         return self.run_log().orderBy("batch_no")
 
     def _write_batches(self, df: DataFrame, table: str, batches: list[int]) -> Observation:
