@@ -53,7 +53,7 @@ def sales_slice(
 ) -> DataFrame:
     """The 15-column dashboard slice over ``facts`` (versions current at the chosen instant).
 
-    The date dimension holds at most one row per calendar day of the sales span, so it is
+    The date dimension has a proven size bound (``schemas.DATE_DIM_MAX_ROWS``), so it is
     broadcast; the store dimension grows with stores and is left to the planner.
     """
     f = facts.select("store_id", "dept_id", "date_id", *MEASURES)

@@ -99,7 +99,7 @@ def rejected_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def current_facts_of(wh) -> DataFrame:
     """Open versions with the date attributes of the final date dimension."""
     d = wh.date_dim().select("date_id", "date", "isholiday")
-    # The date dimension holds one row per calendar day of the sales span: broadcast it.
+    # The date dimension is bounded (see schemas.DATE_DIM_MAX_ROWS): broadcast it.
     return wh.open_versions().select(*FACT_KEY, "store_size", *MEASURES, "valid_from").join(
         F.broadcast(d), "date_id", "left"
     ).select(*FACT_KEY, "store_size", *MEASURES, "valid_from", "date", "isholiday")

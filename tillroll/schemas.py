@@ -70,3 +70,9 @@ VERSION_VIEW_COLUMNS = (
     FACT_KEY + TRACKED + ("insert_dts", "update_dts", "vrsn_start_date", "vrsn_end_date")
 )
 SLICE_COLUMNS = ("sales_date", "isholiday", "store_type", "store_id", "dept_id") + MEASURES
+
+# The date dimension holds one row per distinct parsed date. Dates only parse from
+# month/day/four-digit-year text, so it can never exceed one row per day of years 0000-9999
+# (about 3.7 million narrow rows) and in practice holds the weeks of the sales span. This proven
+# bound is why the date dimension is broadcast.
+DATE_DIM_MAX_ROWS = 10000 * 366
