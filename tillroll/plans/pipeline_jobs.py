@@ -96,13 +96,20 @@ def rejected_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def current_facts_of(wh) -> DataFrame:
-    """Open versions with the date attributes of the final date dimension."""
+def current_facts_of(wh, dated: bool = True) -> DataFrame:
+    """Open versions with the date attributes of the final date dimension.
+
+    With ``dated=False`` the date columns are left out and so is the join that provides them
+    (Spark keeps an unused left join), for reports that never look at dates.
+    """
+    facts = wh.open_versions().select(*FACT_KEY, "store_size", *MEASURES, "valid_from")
+    if not dated:
+        return facts
     d = wh.date_dim().select("date_id", "date", "isholiday")
     # The date dimension is bounded (see schemas.DATE_DIM_MAX_ROWS): broadcast it.
-    return wh.open_versions().select(*FACT_KEY, "store_size", *MEASURES, "valid_from").join(
-        F.broadcast(d), "date_id", "left"
-    ).select(*FACT_KEY, "store_size", *MEASURES, "valid_from", "date", "isholiday")
+    return facts.join(F.broadcast(d), "date_id", "left").select(
+        *FACT_KEY, "store_size", *MEASURES, "valid_from", "date", "isholiday"
+    )
 
 
 def current_facts(spark: SparkSession, source_dir: str) -> DataFrame:

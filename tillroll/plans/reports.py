@@ -22,14 +22,14 @@ from tillroll.schemas import ECONOMIC_FACTORS, MARKDOWNS
 SALES = "store_weekly_sales"
 
 
-def _current(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_facts_of(open_warehouse(spark, source_dir))
+def _current(spark: SparkSession, source_dir: str, dated: bool = True) -> DataFrame:
+    return current_facts_of(open_warehouse(spark, source_dir), dated)
 
 
 def _with_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = open_warehouse(spark, source_dir)
     s = wh.store_dim().select("store_id", "dept_id", "store_type")
-    return current_facts_of(wh).join(s, ["store_id", "dept_id"], "left")
+    return current_facts_of(wh, dated=False).join(s, ["store_id", "dept_id"], "left")
 
 
 def holiday_impact_of(current: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def store_performance_of(current: DataFrame) -> DataFrame:
 
 def store_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores ranked by total current sales, with weeks, departments and weekly average."""
-    return store_performance_of(_current(spark, source_dir))
+    return store_performance_of(_current(spark, source_dir, dated=False))
 
 
 def dept_performance_of(current: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def dept_performance_of(current: DataFrame) -> DataFrame:
 
 def dept_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total and share of current sales per department."""
-    return dept_performance_of(_current(spark, source_dir))
+    return dept_performance_of(_current(spark, source_dir, dated=False))
 
 
 def store_type_summary_of(typed: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def economic_correlation_of(current: DataFrame) -> DataFrame:
 
 def economic_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Correlation of weekly sales with each economic factor."""
-    return economic_correlation_of(_current(spark, source_dir))
+    return economic_correlation_of(_current(spark, source_dir, dated=False))
 
 
 def markdown_effect_of(current: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def markdown_effect_of(current: DataFrame) -> DataFrame:
 
 def markdown_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """Department sales in weeks with and without promotional markdowns."""
-    return markdown_effect_of(_current(spark, source_dir))
+    return markdown_effect_of(_current(spark, source_dir, dated=False))
 
 
 def net_return_weeks_of(current: DataFrame) -> DataFrame:
@@ -168,7 +168,7 @@ def net_return_weeks_of(current: DataFrame) -> DataFrame:
 
 def net_return_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current facts with net returns (negative weekly sales), per department."""
-    return net_return_weeks_of(_current(spark, source_dir))
+    return net_return_weeks_of(_current(spark, source_dir, dated=False))
 
 
 def holiday_week_lift_of(current: DataFrame) -> DataFrame:
@@ -293,7 +293,7 @@ def top_depts_per_store_of(current: DataFrame, k: int = 3) -> DataFrame:
 
 def top_depts_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three best-selling departments of each store."""
-    return top_depts_per_store_of(_current(spark, source_dir))
+    return top_depts_per_store_of(_current(spark, source_dir, dated=False))
 
 
 def dept_share_of_store_of(current: DataFrame) -> DataFrame:
@@ -310,7 +310,7 @@ def dept_share_of_store_of(current: DataFrame) -> DataFrame:
 
 def dept_share_of_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each department's share of its store's total current sales."""
-    return dept_share_of_store_of(_current(spark, source_dir))
+    return dept_share_of_store_of(_current(spark, source_dir, dated=False))
 
 
 def dept_openings_of(current: DataFrame) -> DataFrame:
@@ -346,7 +346,7 @@ def sales_per_area_of(current: DataFrame, store_dim: DataFrame) -> DataFrame:
 def sales_per_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current sales per unit of store floor area."""
     wh = open_warehouse(spark, source_dir)
-    return sales_per_area_of(current_facts_of(wh), wh.store_dim())
+    return sales_per_area_of(current_facts_of(wh, dated=False), wh.store_dim())
 
 
 def approx_sales_quantiles_of(current: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -366,7 +366,7 @@ def approx_sales_quantiles_of(current: DataFrame, accuracy: int = 10000) -> Data
 
 def approx_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of weekly sales per department."""
-    return approx_sales_quantiles_of(_current(spark, source_dir))
+    return approx_sales_quantiles_of(_current(spark, source_dir, dated=False))
 
 
 # SQL statements of the reports above; the tests run them on DuckDB and compare them with the jobs.
