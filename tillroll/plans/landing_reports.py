@@ -30,6 +30,7 @@ def sales_dedup_of(sales: DataFrame) -> DataFrame:
 
 
 def sales_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct typed sales rows per batch with their number of copies."""
     return sales_dedup_of(open_warehouse(spark, source_dir).raw("raw_sales"))
 
 
@@ -206,6 +207,7 @@ def approx_distinct_counts_of(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct stores, store-departments and sales keys per batch."""
     return approx_distinct_counts_of(open_warehouse(spark, source_dir).raw("raw_sales"))
 
 

@@ -37,14 +37,17 @@ def full_reload(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def load_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed weekly department-sales row of every batch, typed; replaces the stored copy."""
     return full_reload(spark, source_dir, "sales")
 
 
 def load_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed store-attribute row of every batch, typed; replaces the stored copy."""
     return full_reload(spark, source_dir, "stores")
 
 
 def load_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed weekly economic-feature row of every batch, typed; replaces the stored copy."""
     return full_reload(spark, source_dir, "features")
 
 
@@ -66,18 +69,22 @@ def sales_enriched_unstored(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def date_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The date dimension after every batch: holiday flag per date, insert and update instants."""
     return open_warehouse(spark, source_dir).date_dim()
 
 
 def store_dim(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The store and department dimension after every batch: greatest type and size per pair."""
     return open_warehouse(spark, source_dir).store_dim()
 
 
 def sales_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every weekly store-department sales fact."""
     return open_warehouse(spark, source_dir).history()
 
 
 def sales_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history as a published view with version start and end (year 9999 if open)."""
     return open_warehouse(spark, source_dir).versions("sales_versions")
 
 
@@ -87,10 +94,12 @@ def batch_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scd2_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each key of each batch classified against the open versions before it."""
     return open_warehouse(spark, source_dir).changes()
 
 
 def rejected_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed sales rows kept out of the history (NULL key or conflicting key)."""
     return open_warehouse(spark, source_dir).quarantine().select(
         "batch_no", "extract_id", "store_id", "dept_id", "dt", "weekly_sales", "reason"
     )
@@ -113,6 +122,7 @@ def current_facts_of(wh, dated: bool = True) -> DataFrame:
 
 
 def current_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The open version of every sales key with its date and holiday flag."""
     return current_facts_of(open_warehouse(spark, source_dir))
 
 
