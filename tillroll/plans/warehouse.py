@@ -91,7 +91,8 @@ class Warehouse:
             )
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.parquet(self._dir("runs"))
-        return df.withColumn("batch_no", F.col("batch_no").cast("bigint")).select(*RUN_COLUMNS)
+        df = df.withColumn("batch_no", F.col("batch_no").cast("bigint")).select(*RUN_COLUMNS)
+        return df.orderBy("batch_no")
 
     def completed(self) -> list[tuple[int, dt.datetime]]:
         """Completed batches and their run instants, ascending (one small row per batch).
