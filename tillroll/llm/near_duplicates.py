@@ -7,8 +7,8 @@ shingle few times, each of several passes deals the shingles to bins and draws o
 Samples are combined into bands; documents that agree on a band are compared exactly.
 
 Equal texts are merged before anything else. Within a band no pairs are listed: all members are
-compared with one leader, then only members outside the leader's class with the others. Classes
-are the connected components of the links found.
+compared with one leader, the text that most others resemble. Members that stay outside its class lead
+in turn, until none is left or a round finds no link. Classes are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.graph import components, stored
@@ -29,8 +29,8 @@ PASSES, BINS, ROWS = 10, 12, 6
 BANDS = PASSES * BINS // ROWS
 #: Hash cells that document frequencies are kept for.
 CELLS = 1 << 16
-#: Rounds of comparing a band's members with one leader, before all that is left is compared.
-LEADERS = 2
+#: Members of a band outside its main class that lead in one round.
+LEADERS = 5
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -185,9 +185,13 @@ def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     bands = (keyed.select("node", "text").mapInArrow(_bands(weights), "node long, bands array<long>")
              .groupBy("node").agg(F.first("bands").alias("bands"))
              .select("node", F.explode("bands").alias("band")))
-    sizes = (bands.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("_last"))
-             .where("leader < _last").drop("_last"))
-    members = stored(bands.join(sizes, "band").select("band", "node", "leader"), "bands")
+    sizes = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(bands.join(sizes, "band"), "bands")
+    # The text that others are copies of agrees with most of them, so it is in the largest bands.
+    known = members.groupBy("node").agg(F.sum("size").alias("known"))
+    members = members.drop("size").join(known, "node")
+    leaders = members.groupBy("band").agg(F.max(F.struct("known", "node"))["node"].alias("leader"))
+    members = stored(members.join(leaders, "band"), "bands")
 
     # One text per member, whichever of its copies has the smallest id.
     named = members.select("node").distinct().join(nodes, "node").where("first is not null")
@@ -205,23 +209,27 @@ def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     links = stored(linked(members.select(F.col("leader").alias("a"), F.col("node").alias("b"))), "links")
     found = components(links)
-    for turn in range(LEADERS):
-        # Members that belong to another class than their leader may still be linked to someone.
+    led = members.where("node = leader").select("band", "node")
+    while True:
+        # Members outside the class of the first leader may still be linked to someone. Some of them
+        # lead next, and are compared with all members of other classes.
         label = found.select(F.col("node").alias("_n"), "component")
-        members = (members.join(label, F.col("node") == F.col("_n"), "left")
+        classed = (members.join(label, F.col("node") == F.col("_n"), "left")
                    .withColumn("class", F.coalesce("component", "node")).drop("_n", "component"))
-        leaders = members.where("node = leader").select("band", F.col("class").alias("_led"))
-        apart = members.join(leaders, "band").where("node <> leader")
-        strays = apart.where("class <> _led").select("band", F.col("node").alias("stray"), F.col("class").alias("_own"))
-        if turn + 1 < LEADERS:
-            strays = strays.groupBy("band").agg(F.min_by(F.struct("stray", "_own"), "stray").alias("s")).select("band", "s.*")
-        pairs = (apart.join(strays, "band").where("class <> _own")
-                 .select(F.col("stray").alias("a"), F.col("node").alias("b")))
-        more = stored(linked(pairs), "links")
-        members = members.drop("class")
-        if not more.isEmpty():
-            links = links.union(more)
-            found = components(links)
+        main = classed.where("node = leader").select("band", F.col("class").alias("_main"))
+        strays = classed.join(main, "band").where("class <> _main").join(led, ["band", "node"], "left_anti")
+        order = Window.partitionBy("band").orderBy(F.desc("known"), "node")
+        strays = stored(strays.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= LEADERS)
+                        .select("band", F.col("node").alias("stray"), F.col("class").alias("_own")), "strays")
+        if strays.isEmpty():
+            break
+        more = stored(linked(classed.join(strays, "band").where("class <> _own")
+                             .select(F.col("stray").alias("a"), F.col("node").alias("b"))), "links")
+        if more.isEmpty():
+            break
+        led = led.union(strays.select("band", F.col("stray").alias("node")))
+        links = links.union(more)
+        found = components(links)
     classes = (nodes.join(found.withColumnRenamed("node", "_n"), F.col("node") == F.col("_n"), "left")
                .select("node", "first", F.coalesce("component", "node").alias("component")))
     least = classes.groupBy("component").agg(F.min("first").alias("class_id"))
