@@ -20,6 +20,8 @@ def matches(text: Column, pattern: str) -> Column:
 
 def run_codes(words: Column, size: int) -> Column:
     """A 64-bit hash of every run of ``size`` consecutive words, by first word."""
+    if size == 1:
+        return F.transform(words, lambda w: F.xxhash64(w))
     return F.when(
         F.size(words) >= size,
         F.transform(

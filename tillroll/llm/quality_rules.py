@@ -8,14 +8,15 @@ decides every document alike, without sampling. All of it runs as column express
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import covered, let, matches, run_codes
 
-SPACE = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 BUCKETS = 1 << 15
 #: Mean log ratio below which a document resembles the corpus's junk more than trusted text.
 THRESHOLD = -0.1
@@ -23,10 +24,6 @@ THRESHOLD = -0.1
 SMOOTHING = 1.0
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.regexp_replace(text, "[" + "".join(f"\\x{ord(c):02X}" for c in characters) + "]+", "")
-
-
 def repeated_run_words(words: Column, size: int = 5) -> Column:
     """Words inside runs of ``size`` words that occur twice or more in the text, each counted once."""
     def count(codes: Column) -> Column:
@@ -45,8 +42,8 @@ def rule_counts(text: Column, words: Column) -> dict[str, Column]:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return {
         "n_words": F.size(words).cast("bigint"),
-        "word_chars": F.length(_without(text, SPACE)).cast("bigint"),
-        "n_symbols": (F.length(text) - F.length(_without(text, SYMBOLS))).cast("bigint"),
+        "word_chars": F.length(F.array_join(words, "")).cast("bigint"),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("bigint"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint"),
         "n_repeat_words": repeated_run_words(words),
     }
@@ -77,8 +74,6 @@ def log_ratios(corpus: DataFrame, trusted_ids: DataFrame, n: int = BUCKETS) -> l
     for r in counts.collect():
         ours[r["bucket"]] += r["trusted"]
         theirs[r["bucket"]] += r["all"]
-    import math
-
     scale = math.log(sum(theirs) / sum(ours))
     return [math.log(a / b) + scale for a, b in zip(ours, theirs)]
 
