@@ -28,10 +28,14 @@ def null_tokens(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     return F.when(~c.isin(*tokens), c)
 
 
+#: How the error about a text that is not a number begins.
+INVALID = "not a valid"
+
+
 def _checked(text: Column, value: Column, what: str) -> Column:
     return F.when(
         text.isNotNull() & value.isNull(),
-        F.raise_error(F.concat(F.lit(f"not a valid {what}: '"), text, F.lit("'"))),
+        F.raise_error(F.concat(F.lit(f"{INVALID} {what}: '"), text, F.lit("'"))),
     ).otherwise(value)
 
 

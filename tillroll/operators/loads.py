@@ -6,7 +6,7 @@ the ``batch_no`` of its file. Nothing is trimmed, de-duplicated or case-folded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import null_tokens, strict_flag, to_fixed, to_id, us_date
@@ -36,17 +36,20 @@ def type_stores(text: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def type_sales(text: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Department file rows: ``store, dept, date, weekly_sales, is_holiday``."""
-    return _landed(text, manifest, "department").select(
-        "batch_no",
-        "extract_id",
+def sales_fields() -> list[Column]:
+    """The typed fields of a department file row: ``store, dept, date, weekly_sales, is_holiday``."""
+    return [
         to_id(_f(1)).alias("store_id"),
         to_id(_f(2)).alias("dept_id"),
         us_date(_f(3)).alias("dt"),
         to_fixed(_f(4), 18, 2).alias("weekly_sales"),
         strict_flag(_f(5)).alias("isholiday"),
-    )
+    ]
+
+
+def type_sales(text: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Department file rows with the batch of their file."""
+    return _landed(text, manifest, "department").select("batch_no", "extract_id", *sales_fields())
 
 
 def type_features(text: DataFrame, manifest: DataFrame) -> DataFrame:

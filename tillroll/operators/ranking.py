@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import ensure_checkpoint_dir
+
 
 def dense_rank_desc(df: DataFrame, column: str, rank_name: str, partitions: int = 0) -> DataFrame:
     """Add the dense rank of ``column`` in descending order (equal values share a rank).
@@ -22,6 +24,9 @@ def dense_rank_desc(df: DataFrame, column: str, rank_name: str, partitions: int
         "_local",
         F.row_number().over(Window.partitionBy("_pid").orderBy(F.col(column).desc_nulls_last())),
     )
+    # Both uses below must see the same ranges, so they are stored once.
+    ensure_checkpoint_dir(df.sparkSession)
+    local = local.checkpoint()
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a single-task running sum over them is bounded by ``n``.
     offsets = sizes.select(

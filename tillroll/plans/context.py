@@ -2,19 +2,15 @@
 
 Query jobs take the folder holding the landed extract tables. The warehouse built from it lives
 under the cluster's shared checkpoint folder and is brought up to date (completed batches are
-skipped) before a query reads it. Its location is derived from the landing folder, a digest of
-the landing manifest and a digest of the pipeline code, so any application working on the same
-landed data with the same code resumes the same warehouse, while new landings or a changed
-pipeline start a fresh one.
+skipped) before a query reads it. Its location is derived from the landing folder alone, so every
+application working on that folder resumes the same warehouse and applies only what landed since.
 """
 
 from __future__ import annotations
 
 import hashlib
-from pathlib import Path
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.plans.warehouse import Warehouse
 from tillroll.session import shared_root
@@ -22,32 +18,9 @@ from tillroll.sources.extracts import LandedExtracts
 
 _OPEN: dict[tuple[str, str], Warehouse] = {}
 
-_PACKAGE = Path(__file__).resolve().parent.parent
-_PIPELINE_CODE = (
-    "schemas.py", "functions/columns.py", "sources/extracts.py", "operators/loads.py",
-    "operators/enrich.py", "operators/scd.py", "operators/dims.py", "plans/warehouse.py",
-)
 
-
-def _code_digest() -> str:
-    h = hashlib.sha1()
-    for name in _PIPELINE_CODE:
-        h.update((_PACKAGE / name).read_bytes())
-    return h.hexdigest()
-
-
-def _manifest_digest(landed: LandedExtracts) -> str:
-    m = landed.manifest()
-    row = m.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*m.columns).cast("decimal(38,0)")).cast("string").alias("h"),
-    ).first()
-    return f"{row['n']}-{row['h']}"
-
-
-def warehouse_location(spark: SparkSession, source_dir: str, landed: LandedExtracts) -> str:
-    key = "|".join([source_dir.rstrip("/"), _manifest_digest(landed), _code_digest()])
-    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
+def warehouse_location(spark: SparkSession, source_dir: str) -> str:
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/tillroll/warehouse-{digest}"
 
 
@@ -57,7 +30,7 @@ def open_warehouse(spark: SparkSession, source_dir: str, refresh: bool = True) -
     wh = _OPEN.get(key)
     if wh is None:
         landed = LandedExtracts.in_folder(spark, source_dir)
-        wh = Warehouse(spark, warehouse_location(spark, source_dir, landed), landed)
+        wh = Warehouse(spark, warehouse_location(spark, source_dir), landed)
         _OPEN[key] = wh
     if refresh:
         wh.refresh()

@@ -56,18 +56,6 @@ def sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     return open_warehouse(spark, source_dir).enriched().select(*ENRICHED_COLUMNS)
 
 
-def sales_enriched_unstored(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The wide table for all batches as one lazy plan straight from the landed extracts."""
-    landed = LandedExtracts.in_folder(spark, source_dir)
-    m = landed.manifest()
-    return enrich(
-        type_sales(landed.text("department"), m),
-        type_features(landed.text("fact"), m),
-        type_stores(landed.text("stores"), m),
-        run_times(m),
-    )
-
-
 def date_dim(spark: SparkSession, source_dir: str) -> DataFrame:
     """The date dimension after every batch: holiday flag per date, insert and update instants."""
     return open_warehouse(spark, source_dir).date_dim()

@@ -27,10 +27,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import date_key
+from tillroll.functions.columns import INVALID
 from tillroll.operators.dims import update_date_dim, update_store_dim
 from tillroll.operators.enrich import enrich
 from tillroll.operators.loads import type_features, type_sales, type_stores
@@ -137,12 +139,17 @@ class Warehouse:
             if prev is not None and batch_no < prev:
                 raise RuntimeError(f"batch {batch_no} landed after batch {prev} was applied")
             pending.append((batch_no, run_ts))
+        self._check_unchanged(done)
         if not pending:
+            if done:
+                self.versions("sales_versions")
             return self.run_log().orderBy("batch_no")
         try:
             counts = self._load_pending(pending)
-        except Exception:
-            # Some pending batch does not load. Go batch by batch so that every batch before
+        except PySparkException as error:
+            if INVALID not in str(error):
+                raise
+            # Some pending batch holds a bad number. Go batch by batch so that every batch before
             # it still completes; the failing batch then raises and stops the refresh.
             counts = None
         for batch_no, run_ts in pending:
@@ -155,6 +162,22 @@ class Warehouse:
         self.versions("sales_versions")
         return self.run_log().orderBy("batch_no")
 
+    def _file_digests(self) -> dict[int, str]:
+        """A digest of each batch's manifest rows."""
+        files = self.landed.manifest()
+        rows = files.groupBy("batch_no").agg(
+            F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).cast("string").alias("digest"))
+        return {r["batch_no"]: r["digest"] for r in rows.collect()}
+
+    def _check_unchanged(self, done: set[int]) -> None:
+        """Fail if the files of a batch that was already applied are no longer those applied."""
+        if not done:
+            return
+        now = self._file_digests()
+        for r in self.spark.read.parquet(self._dir("runs")).select("batch_no", "files").collect():
+            if now.get(r["batch_no"]) != r["files"]:
+                raise RuntimeError(f"the files of batch {r['batch_no']} changed after it was applied")
+
     def _write_batches(self, df: DataFrame, table: str, batches: list[int]) -> Observation:
         """Write ``df`` (with ``batch_no``) replacing only its batches' partitions of ``table``;
         returns per-batch row counts observed during the write."""
@@ -256,7 +279,9 @@ class Warehouse:
         schema = ", ".join(
             f"{c} {'timestamp_ntz' if c == 'run_ts' else 'bigint'}" for c in RUN_COLUMNS
         )
-        spark.createDataFrame([record], schema).drop("batch_no").coalesce(1).write.mode(
+        spark.createDataFrame([record], schema).drop("batch_no").withColumn(
+            "files", F.lit(self._file_digests()[b])
+        ).coalesce(1).write.mode(
             "overwrite"
         ).parquet(self._part_dir("runs", b))
 

@@ -80,6 +80,3 @@ class LandedExtracts:
 
     def requests(self) -> DataFrame:
         return self.spark.read.parquet(self.paths["requests"])
-
-    def max_fields(self) -> int:
-        return MAX_FIELDS
