@@ -30,7 +30,7 @@ BANDS = PASSES * BINS // ROWS
 #: Hash cells that document frequencies are kept for.
 CELLS = 1 << 16
 #: Members of a band outside its main class that lead in one round.
-LEADERS = 5
+LEADERS = 8
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
