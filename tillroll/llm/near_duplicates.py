@@ -6,9 +6,11 @@ documents draw the same one with a probability equal to their weighted Jaccard s
 shingle few times, each of several passes deals the shingles to bins and draws one sample per bin.
 Samples are combined into bands; documents that agree on a band are compared exactly.
 
-Equal texts are merged before anything else. Within a band no pairs are listed: all members are
-compared with one leader, the text that most others resemble. Members that stay outside its class lead
-in turn, until none is left or a round finds no link. Classes are the connected components of the links.
+Equal texts are merged before anything else. Within a band no pairs are listed: all members are first
+compared with one leader, the text that most others resemble. Members that stay outside its class are
+strays. Their samples are laid beside those of the other members, in blocks, and each stray is compared
+exactly with the members that share most samples with it, more of them in every round, until it joins the
+leader's class or nobody is left who could be similar. Classes are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.graph import components, stored
@@ -29,8 +31,12 @@ PASSES, BINS, ROWS = 10, 12, 6
 BANDS = PASSES * BINS // ROWS
 #: Hash cells that document frequencies are kept for.
 CELLS = 1 << 16
-#: Members of a band outside its main class that lead in one round.
-LEADERS = 8
+#: About how many members of a band are laid beside each other at once.
+BLOCK = 256
+#: How many members a stray is compared with in the first round; each later round takes this times as many.
+NEAREST = 16
+#: Passes that choose these members. More samples than bands need tell who can be similar.
+SKETCH_PASSES = 40
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,11 +95,11 @@ def _uniform(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ((x >> np.uint64(32)).astype(float) + 0.5) * scale, ((x & np.uint64(0xFFFFFFFF)).astype(float) + 0.5) * scale
 
 
-def _samples(row: np.ndarray, code: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
-    """PASSES x BINS consistent weighted samples of each of ``n`` sets; 0 where a set is empty."""
-    out = np.zeros((n, PASSES, BINS), np.uint64)
+def _samples(row: np.ndarray, code: np.ndarray, weight: np.ndarray, n: int, passes: int = PASSES) -> np.ndarray:
+    """``passes`` x BINS consistent weighted samples of each of ``n`` sets; 0 where a set is empty."""
+    out = np.zeros((n, passes, BINS), np.uint64)
     logs = np.log(weight)
-    for k in range(PASSES):
+    for k in range(passes):
         seed = mix(code + np.uint64((2 * k + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
         place = row * BINS + (seed % np.uint64(BINS)).astype(np.int64)
         shift, _ = _uniform(seed)
@@ -139,6 +145,58 @@ def _bands(weights) -> object:
     return run
 
 
+def _sketches(weights) -> object:
+    """One byte of every sample of each text, and how many of its samples are independent.
+
+    Bins that no shingle falls into repeat another bin's sample, which matters for short texts.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                row, code, times = _shingles(part["text"])
+                samples = _samples(row, code, _weigh(code, times, weights.value), len(part), SKETCH_PASSES)
+                filled = BINS * (1 - (1 - 1 / BINS) ** np.bincount(row, minlength=len(part)))
+                data = pa.py_buffer((samples >> np.uint64(32)).astype(np.uint8).tobytes())
+                sketch = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SKETCH_PASSES * BINS), len(part), [None, data])
+                yield pa.record_batch({"node": part["node"], "sketch": sketch.cast(pa.binary()),
+                                       "independent": pa.array(SKETCH_PASSES * filled)})
+
+    return run
+
+
+def _nearest(similar: float, most: int) -> object:
+    """For each stray of a block, the ``most`` members of another class that share most samples with it.
+
+    ``place`` orders the members of one stray: by shared samples, then by node. Only places below the
+    stray's ``floor`` are looked at; those above it were compared in earlier rounds. Members that share
+    four standard deviations fewer samples than similar texts do are left out.
+    """
+    n = SKETCH_PASSES * BINS
+
+    def block(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return (np.array([r["node"] for r in rows], np.int64), np.array([r["class"] for r in rows], np.int64),
+                np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint8).reshape(len(rows), n))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for strays, members in zip(batch["strays"], batch["members"]):
+                strays = strays.as_py()
+                node, own, sketch = block(strays)
+                other, kind, theirs = block(members.as_py())
+                shared = np.stack([np.count_nonzero(theirs == one, axis=1) for one in sketch])
+                doubt = np.sqrt(similar * (1 - similar) / np.array([r["independent"] for r in strays]))
+                least = n * (similar - 4 * doubt)[:, None]
+                place = (shared << 54) | (other & ((1 << 54) - 1))
+                floor = np.array([r["floor"] for r in strays], np.int64)
+                place[(shared < least) | (own[:, None] == kind) | (place >= floor[:, None])] = -1
+                best = np.argsort(-place, axis=1)[:, :most]
+                found = np.take_along_axis(place, best, 1)
+                a, k = np.nonzero(found >= 0)
+                yield pa.record_batch({"a": node[a], "b": other[best[a, k]], "place": found[a, k]})
+
+    return run
+
+
 def weighted_jaccard(left: pa.Array, right: pa.Array, weights: np.ndarray) -> np.ndarray:
     """Weighted Jaccard similarity of the shingles of two texts, for each row; 0 for empty texts."""
     sides = []
@@ -209,27 +267,44 @@ def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     links = stored(linked(members.select(F.col("leader").alias("a"), F.col("node").alias("b"))), "links")
     found = components(links)
-    led = members.where("node = leader").select("band", "node")
+
+    # The leader was compared with everyone; the others may still be linked to each other.
+    others = members.where("node <> leader")
+
+    def with_classes() -> DataFrame:
+        own = found.select(F.col("node").alias("_n"), F.col("component").alias("_own"))
+        main = found.select(F.col("node").alias("_l"), F.col("component").alias("_main"))
+        return (others.join(own, F.col("node") == F.col("_n"), "left").join(main, F.col("leader") == F.col("_l"), "left")
+                .select("band", "node", F.coalesce("_own", "node").alias("class"),
+                        F.coalesce("_main", "leader").alias("main")))
+
+    crowds = (with_classes().groupBy("band")
+              .agg(F.count("*").alias("size"), F.max(F.expr("class <> main")).alias("split"))
+              .where("size > 1 and split").select("band", F.ceil(F.col("size") / BLOCK).alias("blocks")))
+    others = stored(others.join(crowds, "band"), "crowds")
+    sketches = stored(texts.join(others.select("node").distinct(), "node", "left_semi").select("node", "text")
+                      .mapInArrow(_sketches(weights), "node long, sketch binary, independent double"), "sketches")
+    floors = stored(others.select("node", F.lit(2**63 - 1).alias("floor")).distinct(), "floors")
+    most = NEAREST
     while True:
-        # Members outside the class of the first leader may still be linked to someone. Some of them
-        # lead next, and are compared with all members of other classes.
-        label = found.select(F.col("node").alias("_n"), "component")
-        classed = (members.join(label, F.col("node") == F.col("_n"), "left")
-                   .withColumn("class", F.coalesce("component", "node")).drop("_n", "component"))
-        main = classed.where("node = leader").select("band", F.col("class").alias("_main"))
-        strays = classed.join(main, "band").where("class <> _main").join(led, ["band", "node"], "left_anti")
-        order = Window.partitionBy("band").orderBy(F.desc("known"), "node")
-        strays = stored(strays.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= LEADERS)
-                        .select("band", F.col("node").alias("stray"), F.col("class").alias("_own")), "strays")
-        if strays.isEmpty():
-            break
-        more = stored(linked(classed.join(strays, "band").where("class <> _own")
-                             .select(F.col("stray").alias("a"), F.col("node").alias("b"))), "links")
-        if more.isEmpty():
+        laid = (with_classes().join(others.select("band", "blocks").distinct(), "band").join(sketches, "node")
+                .withColumn("block", F.pmod(F.xxhash64("node", "band"), F.col("blocks"))))
+        strays = (laid.where("class <> main").join(floors, "node").groupBy("band", "block")
+                  .agg(F.collect_list(F.struct("node", "class", "sketch", "independent", "floor")).alias("strays")).drop("block"))
+        near = (laid.groupBy("band", "block").agg(F.collect_list(F.struct("node", "class", "sketch")).alias("members"))
+                .join(strays, "band").select("strays", "members")
+                .mapInArrow(_nearest(similar, most), "a long, b long, place long")
+                .groupBy("a").agg(F.sort_array(F.collect_set(F.struct("place", "b")), asc=False).alias("near")))
+        near = stored(near.select("a", F.slice("near", 1, most).alias("near")), "near")
+        if near.isEmpty():
             break
-        led = led.union(strays.select("band", F.col("stray").alias("node")))
-        links = links.union(more)
-        found = components(links)
+        more = stored(linked(near.select("a", F.explode("near.b").alias("b"))), "links")
+        if not more.isEmpty():
+            links = links.union(more)
+            found = components(links)
+        floors = stored(near.where(F.size("near") == most)
+                        .select(F.col("a").alias("node"), F.element_at("near.place", -1).alias("floor")), "floors")
+        most *= NEAREST
     classes = (nodes.join(found.withColumnRenamed("node", "_n"), F.col("node") == F.col("_n"), "left")
                .select("node", "first", F.coalesce("component", "node").alias("component")))
     least = classes.groupBy("component").agg(F.min("first").alias("class_id"))
