@@ -94,3 +94,27 @@ def test_components_of_random_links(spark):
         parent[max(a, b)] = min(a, b)
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {x: root(x) for a, b in links if a != b for x in (a, b)}
+
+
+def test_copies_near_the_threshold_are_linked_as_by_brute_force(spark):
+    """Made-up copies whose similarity to each other lies on both sides of the threshold."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(300)]
+    rows = []
+    for doc in range(120):
+        own = list(base)
+        for place in rng.sample(range(300), rng.randint(1, 9)):
+            own[place] = f"new{rng.randint(0, 10**6)}"
+        rows.append((doc, " ".join(own)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    weights = near_duplicates.shingle_weights(docs)
+    pairs = [(a, b) for a in range(120) for b in range(a)]
+    sides = [pa.array([rows[p[i]][1] for p in pairs]) for i in (0, 1)]
+    expected = list(range(120))
+    for (a, b), similarity in zip(pairs, near_duplicates.weighted_jaccard(*sides, weights)):
+        if similarity >= near_duplicates.SIMILAR and expected[a] != expected[b]:
+            low, high = sorted((expected[a], expected[b]))
+            expected = [low if e == high else e for e in expected]
+    got = {r.doc_id: r.class_id for r in near_duplicates.find_classes(docs).collect()}
+    assert 1 < len(set(expected)) < 100
+    assert [got[d] for d in range(120)] == expected

@@ -36,7 +36,7 @@ BLOCK = 256
 #: How many members a stray is compared with in the first round; each later round takes this times as many.
 NEAREST = 16
 #: Passes that choose these members. More samples than bands need tell who can be similar.
-SKETCH_PASSES = 40
+SKETCH_PASSES = 80
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -186,7 +186,7 @@ def _nearest(similar: float, most: int) -> object:
                 shared = np.stack([np.count_nonzero(theirs == one, axis=1) for one in sketch])
                 doubt = np.sqrt(similar * (1 - similar) / np.array([r["independent"] for r in strays]))
                 least = n * (similar - 4 * doubt)[:, None]
-                place = (shared << 54) | (other & ((1 << 54) - 1))
+                place = (shared << 53) | (other & ((1 << 53) - 1))
                 floor = np.array([r["floor"] for r in strays], np.int64)
                 place[(shared < least) | (own[:, None] == kind) | (place >= floor[:, None])] = -1
                 best = np.argsort(-place, axis=1)[:, :most]
@@ -304,6 +304,8 @@ def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
             found = components(links)
         floors = stored(near.where(F.size("near") == most)
                         .select(F.col("a").alias("node"), F.element_at("near.place", -1).alias("floor")), "floors")
+        if floors.isEmpty():
+            break
         most *= NEAREST
     classes = (nodes.join(found.withColumnRenamed("node", "_n"), F.col("node") == F.col("_n"), "left")
                .select("node", "first", F.coalesce("component", "node").alias("component")))
