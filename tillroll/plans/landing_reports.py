@@ -1,7 +1,8 @@
 """Reports on the landed extracts of each batch: duplicates, rule violations, gaps, summaries.
 
-They read the typed raw tables (per batch) and, for checks that need the text as landed, the
-landed extracts themselves. Every one is a keyed aggregation or an anti join on batch and key.
+Each types the landed extracts that it needs and reads no others, so a bad number elsewhere does
+not stop it. Only the data quality report reads the warehouse's raw tables, as it scans them often.
+Every report is a keyed aggregation or an anti join on batch and key.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import null_tokens, us_date
+from tillroll.operators.loads import type_features, type_sales, type_stores
 from tillroll.operators.scd import differs
 from tillroll.plans.context import open_warehouse
 from tillroll.plans.warehouse_sql import WAREHOUSE_CTES
@@ -24,6 +26,24 @@ CHECKS = (
 )
 
 
+def landed_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed sales rows of every landed file; no other extract is read."""
+    landed = LandedExtracts.in_folder(spark, source_dir)
+    return type_sales(landed.text("department"), landed.manifest())
+
+
+def landed_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed store rows of every landed file; no other extract is read."""
+    landed = LandedExtracts.in_folder(spark, source_dir)
+    return type_stores(landed.text("stores"), landed.manifest())
+
+
+def landed_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed feature rows of every landed file; no other extract is read."""
+    landed = LandedExtracts.in_folder(spark, source_dir)
+    return type_features(landed.text("fact"), landed.manifest())
+
+
 def sales_dedup_of(sales: DataFrame) -> DataFrame:
     """Distinct typed sales rows per batch (NULLs equal), with how many copies landed."""
     return sales.groupBy("batch_no", *SALES_ROW).agg(F.count(F.lit(1)).alias("copies"))
@@ -31,7 +51,7 @@ def sales_dedup_of(sales: DataFrame) -> DataFrame:
 
 def sales_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct typed sales rows per batch with their number of copies."""
-    return sales_dedup_of(open_warehouse(spark, source_dir).raw("raw_sales"))
+    return sales_dedup_of(landed_sales(spark, source_dir))
 
 
 def _count_by_batch(df: DataFrame, name: str) -> DataFrame:
@@ -128,7 +148,7 @@ def holiday_disagreement_of(sales: DataFrame) -> DataFrame:
 
 def holiday_disagreement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weeks where stores disagree on whether the week is a holiday, per batch."""
-    return holiday_disagreement_of(open_warehouse(spark, source_dir).raw("raw_sales"))
+    return holiday_disagreement_of(landed_sales(spark, source_dir))
 
 
 def store_attribute_changes_of(stores: DataFrame) -> DataFrame:
@@ -151,7 +171,7 @@ def store_attribute_changes_of(stores: DataFrame) -> DataFrame:
 
 def store_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store type and size changes between consecutive batches."""
-    return store_attribute_changes_of(open_warehouse(spark, source_dir).raw("raw_stores"))
+    return store_attribute_changes_of(landed_stores(spark, source_dir))
 
 
 def feature_gaps_of(sales: DataFrame, features: DataFrame) -> DataFrame:
@@ -165,8 +185,7 @@ def feature_gaps_of(sales: DataFrame, features: DataFrame) -> DataFrame:
 
 def feature_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store weeks with sales but no economic features, per batch."""
-    wh = open_warehouse(spark, source_dir)
-    return feature_gaps_of(wh.raw("raw_sales"), wh.raw("raw_features"))
+    return feature_gaps_of(landed_sales(spark, source_dir), landed_features(spark, source_dir))
 
 
 FEATURE_VALUES = ["temperature", "fuel_price", "markdown1", "markdown2", "markdown3",
@@ -190,7 +209,7 @@ def features_weekly_summary_of(features: DataFrame) -> DataFrame:
 
 def features_weekly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly averages of the economic factors across stores, per batch."""
-    return features_weekly_summary_of(open_warehouse(spark, source_dir).raw("raw_features"))
+    return features_weekly_summary_of(landed_features(spark, source_dir))
 
 
 def approx_distinct_counts_of(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -208,7 +227,7 @@ def approx_distinct_counts_of(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct stores, store-departments and sales keys per batch."""
-    return approx_distinct_counts_of(open_warehouse(spark, source_dir).raw("raw_sales"))
+    return approx_distinct_counts_of(landed_sales(spark, source_dir))
 
 
 # SQL statements of the reports above; the tests run them on DuckDB and compare them with the jobs.
