@@ -77,6 +77,13 @@ def test_forecast_beats_last_value_on_held_out_weeks(spark, current):
     assert err["f"] < err["n"]
 
 
+def test_no_forecast_is_for_a_week_already_past(spark, current):
+    last = current.agg(F.max("date")).first()[0]
+    weeks = models.forecast_of(current, horizon=3).select("week_date").distinct().collect()
+    assert sorted(w[0] for w in weeks) == [last + dt.timedelta(days=7 * i) for i in (1, 2, 3)]
+    assert models.forecast_of(current.limit(0)).count() == 0
+
+
 def test_segments_cover_every_store_once(spark, small_dir, current):
     seg = models.store_segments(spark, small_dir)
     rows = seg.collect()
