@@ -19,7 +19,7 @@ def _towards_least(edges: DataFrame) -> DataFrame:
     """Link each node's neighbours to the least of them. Edges lead from ``a`` to a smaller ``b``."""
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
     moved = edges.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.union(least.select("a", F.col("least").alias("b"))).distinct()
+    return moved.union(least.select("a", F.col("least").alias("b")))
 
 
 def _skip_levels(edges: DataFrame) -> DataFrame:
@@ -29,20 +29,25 @@ def _skip_levels(edges: DataFrame) -> DataFrame:
             .select("a", F.coalesce("least", "b").alias("b")).distinct())
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every edge ends in a node that starts none, and no node starts two."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("starts")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("starts")))).alias("end")).select("end.*")
+    nodes = ends.groupBy("node").agg(F.sum("starts").alias("starts"), F.min("starts").alias("least"))
+    return not nodes.agg(F.max(F.expr("starts > 1 or starts = 1 and least = 0"))).first()[0]
+
+
 def components(links: DataFrame) -> DataFrame:
     """The component of every linked node: (node, component), the component being its least node.
 
     ``links`` has columns ``a`` and ``b`` in any order. Nodes without links are not returned. Edges
     are moved towards the least node of their surroundings until every node points to it.
     """
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "edges")
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
         edges = stored(_skip_levels(_towards_least(edges)), "edges")
-        # Done when every edge ends in a node that starts none, and no node has two edges.
-        starts = edges.groupBy("a").agg(F.count("*").alias("n"))
-        open_edges = edges.join(starts.withColumnRenamed("a", "_s"), F.col("b") == F.col("_s"), "left_semi")
-        if starts.where("n > 1").isEmpty() and open_edges.isEmpty():
+        if _settled(edges):
             break
     own = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(own)

@@ -33,8 +33,8 @@ BANDS = PASSES * BINS // ROWS
 CELLS = 1 << 16
 #: About how many members of a band are laid beside each other at once.
 BLOCK = 256
-#: How many members a stray is compared with in the first round; each later round takes this times as many.
-NEAREST = 16
+#: How many members a stray is compared with in the first round, and how many times more in each later one.
+NEAREST, GROWTH = 16, 256
 #: Passes that choose these members. More samples than bands need tell who can be similar.
 SKETCH_PASSES = 80
 
@@ -269,30 +269,28 @@ def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     found = components(links)
 
     # The leader was compared with everyone; the others may still be linked to each other.
-    others = members.where("node <> leader")
-
-    def with_classes() -> DataFrame:
-        own = found.select(F.col("node").alias("_n"), F.col("component").alias("_own"))
-        main = found.select(F.col("node").alias("_l"), F.col("component").alias("_main"))
-        return (others.join(own, F.col("node") == F.col("_n"), "left").join(main, F.col("leader") == F.col("_l"), "left")
-                .select("band", "node", F.coalesce("_own", "node").alias("class"),
-                        F.coalesce("_main", "leader").alias("main")))
-
-    crowds = (with_classes().groupBy("band")
-              .agg(F.count("*").alias("size"), F.max(F.expr("class <> main")).alias("split"))
-              .where("size > 1 and split").select("band", F.ceil(F.col("size") / BLOCK).alias("blocks")))
-    others = stored(others.join(crowds, "band"), "crowds")
-    sketches = stored(texts.join(others.select("node").distinct(), "node", "left_semi").select("node", "text")
+    def divided() -> DataFrame:
+        """Members, but for leaders, of bands that several classes meet in, dealt to blocks."""
+        own = found.select(F.col("node").alias("_n"), "component")
+        now = (members.join(own, F.col("node") == F.col("_n"), "left")
+               .select("band", "node", "leader", F.coalesce("component", "node").alias("class")))
+        crowds = (now.groupBy("band")
+                  .agg(F.max(F.expr("if(node = leader, class, null)")).alias("main"), F.count("*").alias("size"),
+                       F.min("class").alias("low"), F.max("class").alias("high"))
+                  .where("size > 2 and low <> high"))
+        return (now.where("node <> leader").join(crowds, "band")
+                .select("band", "node", "class", F.expr("class <> main").alias("stray"),
+                        F.pmod(F.xxhash64("node", "band"), F.ceil(F.col("size") / BLOCK)).alias("block")))
+
+    first = divided()
+    sketches = stored(texts.join(first.select("node"), "node", "left_semi").select("node", "text")
                       .mapInArrow(_sketches(weights), "node long, sketch binary, independent double"), "sketches")
-    floors = stored(others.select("node", F.lit(2**63 - 1).alias("floor")).distinct(), "floors")
-    most = NEAREST
+    laid, most = first.withColumn("floor", F.lit(2**63 - 1)), NEAREST
     while True:
-        laid = (with_classes().join(others.select("band", "blocks").distinct(), "band").join(sketches, "node")
-                .withColumn("block", F.pmod(F.xxhash64("node", "band"), F.col("blocks"))))
-        strays = (laid.where("class <> main").join(floors, "node").groupBy("band", "block")
-                  .agg(F.collect_list(F.struct("node", "class", "sketch", "independent", "floor")).alias("strays")).drop("block"))
-        near = (laid.groupBy("band", "block").agg(F.collect_list(F.struct("node", "class", "sketch")).alias("members"))
-                .join(strays, "band").select("strays", "members")
+        blocks = (laid.join(sketches, "node").groupBy("band", "block")
+                  .agg(F.collect_list(F.struct("node", "class", "stray", "sketch", "independent", "floor")).alias("members")))
+        strays = blocks.select("band", F.filter("members", lambda m: m["stray"]).alias("strays")).where(F.size("strays") > 0)
+        near = (blocks.join(strays, "band").select("strays", "members")
                 .mapInArrow(_nearest(similar, most), "a long, b long, place long")
                 .groupBy("a").agg(F.sort_array(F.collect_set(F.struct("place", "b")), asc=False).alias("near")))
         near = stored(near.select("a", F.slice("near", 1, most).alias("near")), "near")
@@ -302,11 +300,13 @@ def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
         if not more.isEmpty():
             links = links.union(more)
             found = components(links)
-        floors = stored(near.where(F.size("near") == most)
-                        .select(F.col("a").alias("node"), F.element_at("near.place", -1).alias("floor")), "floors")
+        # Whoever met fewer than it could has met all; the others go on below the last one they met.
+        floors = (near.where(F.size("near") == most)
+                  .select(F.col("a").alias("node"), F.element_at("near.place", -1).alias("floor")))
         if floors.isEmpty():
             break
-        most *= NEAREST
+        laid = divided().join(floors, "node", "left").withColumn("stray", F.expr("stray and floor is not null"))
+        most *= GROWTH
     classes = (nodes.join(found.withColumnRenamed("node", "_n"), F.col("node") == F.col("_n"), "left")
                .select("node", "first", F.coalesce("component", "node").alias("component")))
     least = classes.groupBy("component").agg(F.min("first").alias("class_id"))
