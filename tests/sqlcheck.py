@@ -24,14 +24,12 @@ def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return ("n", float(v))
-    if isinstance(v, float):
-        return ("n", v)
     if isinstance(v, bool):
         return ("b", v)
-    if isinstance(v, int):
-        return ("n", float(v))
+    if isinstance(v, (int, decimal.Decimal)):
+        return ("n", decimal.Decimal(v))
+    if isinstance(v, float):
+        return ("n", v)
     if isinstance(v, dt.datetime):
         return ("t", v.replace(tzinfo=None))
     if isinstance(v, dt.date):
@@ -41,9 +39,11 @@ def _norm(v):
     return ("s", v)
 
 
-def _key(row):
-    return tuple((k, 0.0 if v is None else 0, v if v is not None else "") if False else
-                 (k, v is None, repr(v)) for k, v in row)
+def _order(v) -> str:
+    kind, value = v
+    if kind == "l":
+        return repr([_order(x) for x in value])
+    return repr(float(value)) if kind == "n" else repr(value)
 
 
 def _close(a, b, rel):
@@ -51,8 +51,10 @@ def _close(a, b, rel):
         return True
     if a[0] != b[0]:
         return False
-    if a[0] == "n" and a[1] is not None and b[1] is not None:
-        x, y = a[1], b[1]
+    if a[0] == "n":
+        if isinstance(a[1], decimal.Decimal) and isinstance(b[1], decimal.Decimal):
+            return False  # integers and decimals are exact
+        x, y = float(a[1]), float(b[1])
         if math.isnan(x) and math.isnan(y):
             return True
         return abs(x - y) <= rel * max(1.0, abs(x), abs(y))
@@ -65,11 +67,14 @@ def normalize(rows) -> list:
     out = []
     for r in rows:
         out.append(tuple(("z", None) if v is None else _norm(v) for v in r))
-    return sorted(out, key=lambda r: tuple((p[0], repr(p[1])) for p in r))
+    return sorted(out, key=lambda r: tuple((p[0], _order(p)) for p in r))
 
 
 def assert_same(spark_df, folder: str, sql: str, rel: float = 1e-9, ignore=()):
-    """Spark result equals the SQL result as a multiset of rows (numbers within ``rel``)."""
+    """Spark result equals the SQL result as a multiset of rows.
+
+    Integers and decimals must be equal; floating-point numbers may differ by ``rel``.
+    """
     cols, expected = duck_rows(folder, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (
         spark_df.columns, cols)

@@ -31,3 +31,11 @@ def test_job_matches_statement(spark, data_root, folder, module, job):
 
 def test_every_statement_is_covered():
     assert len(JOBS) >= 50
+
+
+def test_a_total_that_is_a_cent_off_is_noticed(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    total = spark.sql("SELECT CAST(10000000.01 AS DECIMAL(18, 2)) AS total")
+    assert_same(total, source, "SELECT CAST(10000000.01 AS DECIMAL(18, 2)) AS total")
+    with pytest.raises(AssertionError, match="1 rows differ"):
+        assert_same(total, source, "SELECT CAST(10000000.00 AS DECIMAL(18, 2)) AS total")
