@@ -72,13 +72,26 @@ def test_samples_agree_as_often_as_texts_resemble():
     weights = np.ones(near_duplicates.CELLS)
     drawn = []
     for texts in (left, right):
-        row, code, times = near_duplicates._shingles(pa.array(texts))
-        drawn.append(near_duplicates._samples(row, code, times.astype(float), len(texts)))
+        shingles = near_duplicates._shingles(pa.array(texts))
+        drawn.append(near_duplicates._samples(*near_duplicates._occurrences(*shingles, weights), len(texts)))
     agree = (drawn[0] == drawn[1]).mean((1, 2))
     true = near_duplicates.weighted_jaccard(pa.array(left), pa.array(right), weights)
     assert abs(agree - true).mean() < 0.05
 
 
+def test_near_copies_that_repeat_a_phrase_share_a_class(spark):
+    """Made-up pairs of texts: one phrase 200 times, then words of their own."""
+    rows = []
+    for pair in range(30):
+        phrase = " ".join(f"p{pair}x{i}" for i in range(5))
+        for copy in range(2):
+            own = " ".join(f"o{pair}x{copy}x{i}" for i in range(40))
+            rows.append((2 * pair + copy, " ".join([phrase] * 200 + [own])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.find_classes(docs).collect()}
+    assert got == {doc: doc - doc % 2 for doc, _ in rows}
+
+
 def test_components_of_random_links(spark):
     rng = random.Random(8)
     links = [(rng.randrange(80), rng.randrange(80)) for _ in range(60)] + [(i, i + 1) for i in range(100, 112)]

@@ -3,8 +3,9 @@
 A document is a weighted set: its runs of five words, each weighing how often it occurs there times an
 inverse document frequency. Improved consistent weighted sampling draws shingles so that two
 documents draw the same one with a probability equal to their weighted Jaccard similarity. To look at a
-shingle few times, each of several passes deals the shingles to bins and draws one sample per bin.
-Samples are combined into bands; documents that agree on a band are compared exactly.
+shingle few times, each of several passes deals the shingles to bins and draws one sample per bin. Every
+occurrence of a shingle is dealt by itself: this leaves the similarity as it is and fills all bins alike,
+also where a text repeats a few shingles many times. Samples are combined into bands; documents that agree on a band are compared exactly.
 
 Equal texts are merged before anything else. Within a band no pairs are listed: all members are first
 compared with one leader, the text that most others resemble. Members that stay outside its class are
@@ -89,6 +90,14 @@ def _weigh(code: np.ndarray, times: np.ndarray, weights: np.ndarray) -> np.ndarr
     return times * weights[(code & np.uint64(CELLS - 1)).astype(np.int64)]
 
 
+def _occurrences(row: np.ndarray, code: np.ndarray, times: np.ndarray,
+                 weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every occurrence of the shingles as an element of its own: its text, its hash and its weight."""
+    number = (np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)).astype(np.uint64)
+    weight = np.repeat(_weigh(code, 1, weights), times)
+    return np.repeat(row, times), mix(np.repeat(code, times) + mix(number)), weight
+
+
 def _uniform(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two independent numbers in (0, 1) from the halves of each hash."""
     scale = 2.0**-32
@@ -129,8 +138,7 @@ def _bands(weights) -> object:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                row, code, times = _shingles(part["text"])
-                samples = _samples(row, code, _weigh(code, times, weights.value), len(part))
+                samples = _samples(*_occurrences(*_shingles(part["text"]), weights.value), len(part))
                 # Samples of a band come from different bins and passes.
                 grid = samples.reshape(len(part), ROWS, BANDS)
                 band = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(part), BANDS))
@@ -153,8 +161,8 @@ def _sketches(weights) -> object:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                row, code, times = _shingles(part["text"])
-                samples = _samples(row, code, _weigh(code, times, weights.value), len(part), SKETCH_PASSES)
+                row, code, weight = _occurrences(*_shingles(part["text"]), weights.value)
+                samples = _samples(row, code, weight, len(part), SKETCH_PASSES)
                 filled = BINS * (1 - (1 - 1 / BINS) ** np.bincount(row, minlength=len(part)))
                 data = pa.py_buffer((samples >> np.uint64(32)).astype(np.uint8).tobytes())
                 sketch = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SKETCH_PASSES * BINS), len(part), [None, data])
