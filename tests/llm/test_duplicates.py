@@ -92,6 +92,20 @@ def test_near_copies_that_repeat_a_phrase_share_a_class(spark):
     assert got == {doc: doc - doc % 2 for doc, _ in rows}
 
 
+def test_one_row_of_each_class_stays(spark):
+    """Made-up rows that repeat an id, lack one, or both."""
+    def text(kind, change=""):
+        return " ".join([f"{kind}{i}" for i in range(200)] + [change])
+
+    rows = [(1, text("a")), (1, text("a")), (1, text("a", "new")), (2, text("a")), (None, text("a", "other")),
+            (None, text("b")), (None, text("b")), (None, text("b", "new")), (None, text("c")), (3, text("c")),
+            (1, text("d")), (4, text("e")), (None, text("f")), (5, " "), (5, " "), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, (r.text or "").strip()[:1]) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert sorted(left, key=str) == sorted(
+        [(1, "a"), (None, "b"), (3, "c"), (1, "d"), (4, "e"), (None, "f"), (5, ""), (5, ""), (None, ""), (None, "")], key=str)
+
+
 def test_components_of_random_links(spark):
     rng = random.Random(8)
     links = [(rng.randrange(80), rng.randrange(80)) for _ in range(60)] + [(i, i + 1) for i in range(100, 112)]

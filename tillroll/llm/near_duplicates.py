@@ -234,20 +234,16 @@ def _node(text: str = "text"):
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """The class of near-duplicates that each document belongs to.
+def _classes_of_texts(docs: DataFrame, similar: float) -> DataFrame:
+    """The class of every distinct text: node, class_id and the class's ``head``.
 
-    Returns a row per row of ``docs``: doc_id, node (a hash of the text) and class_id, the smallest
-    doc_id of the class. Documents are linked if their texts are equal or their weighted Jaccard
-    similarity is at least ``similar``; classes are connected by links. Null and empty texts, and
-    texts of white space alone, are equal to their like only. A null doc_id never names a class
-    unless all its members lack an id.
+    The head is the text that stands for the class: of those with the smallest doc_id, that with the
+    least node.
     """
     spark = docs.sparkSession
     weights = spark.sparkContext.broadcast(shingle_weights(docs))
     keyed = docs.select("doc_id", "text", _node().alias("node"))
-    ids = keyed.select("doc_id", "node")
-    nodes = ids.groupBy("node").agg(F.min("doc_id").alias("first"))
+    nodes = keyed.groupBy("node").agg(F.min("doc_id").alias("first"))
     bands = (keyed.select("node", "text").mapInArrow(_bands(weights), "node long, bands array<long>")
              .groupBy("node").agg(F.first("bands").alias("bands"))
              .select("node", F.explode("bands").alias("band")))
@@ -259,12 +255,15 @@ def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     leaders = members.groupBy("band").agg(F.max(F.struct("known", "node"))["node"].alias("leader"))
     members = stored(members.join(leaders, "band"), "bands")
 
-    # One text per member, whichever of its copies has the smallest id.
-    named = members.select("node").distinct().join(nodes, "node").where("first is not null")
+    # One text per member, whichever of its copies has the smallest id; any copy if none has an id.
+    chosen = members.select("node").distinct().join(nodes, "node")
+    named = chosen.where("first is not null").select(F.col("node").alias("_node"), F.col("first").alias("_first"))
+    nameless = chosen.where("first is null").select("node")
     texts = stored(
-        keyed.join(named.select(F.col("node").alias("_node"), F.col("first").alias("_first")),
-                   (F.col("doc_id") == F.col("_first")) & (F.col("node") == F.col("_node")))
-        .select("node", "text").dropDuplicates(["node"]), "texts")
+        keyed.join(named, (F.col("doc_id") == F.col("_first")) & (F.col("node") == F.col("_node")))
+        .select("node", "text").dropDuplicates(["node"])
+        .union(keyed.where("doc_id is null").select("node", "text").dropDuplicates(["node"])
+               .join(nameless, "node", "left_semi")), "texts")
     other = texts.select(F.col("node").alias("_node"), F.col("text").alias("other_text"))
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -317,20 +316,38 @@ def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
         most *= GROWTH
     classes = (nodes.join(found.withColumnRenamed("node", "_n"), F.col("node") == F.col("_n"), "left")
                .select("node", "first", F.coalesce("component", "node").alias("component")))
-    least = classes.groupBy("component").agg(F.min("first").alias("class_id"))
-    return ids.join(classes.join(least, "component").select("node", "class_id"), "node").select("doc_id", "node", "class_id")
+    least = classes.groupBy("component").agg(F.min(F.struct(F.col("first").isNull(), "first", "node")).alias("least"))
+    return classes.join(least, "component").select(
+        "node", F.col("least.first").alias("class_id"), F.col("least.node").alias("head"))
+
+
+def find_classes(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
+    """The class of near-duplicates that each document belongs to.
+
+    Returns a row per row of ``docs``: doc_id, node (a hash of the text) and class_id, the smallest
+    doc_id of the class. Documents are linked if their texts are equal or their weighted Jaccard
+    similarity is at least ``similar``; classes are connected by links. Null and empty texts, and
+    texts of white space alone, are equal to their like only. A null doc_id never names a class
+    unless all its members lack an id.
+    """
+    classes = _classes_of_texts(docs, similar).select("node", "class_id")
+    return docs.select("doc_id", _node().alias("node")).join(classes, "node").select("doc_id", "node", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
-    """Keep one document of every class, that with the smallest doc_id, and all columns.
+    """Keep exactly one row of every class, one with the smallest doc_id, and all columns.
 
-    Of rows that repeat this id one stays. Documents without words are no duplicates: all stay.
-    So do rows without an id.
+    Rows without an id are compared like others and stay only if no row of their class has one.
+    Documents without words are no duplicates: all stay.
     """
-    classes = find_classes(docs, similar)
-    copies = (classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_id"), F.col("node").alias("_node"))
-              .distinct())
     keyed = docs.withColumn("_text_node", _node())
+    rows = keyed.groupBy("doc_id", F.col("_text_node").alias("node")).agg(F.count("*").alias("n"))
+    # Most rows are alone in their class; only the others are named here.
+    head = F.expr("node = head and doc_id <=> class_id")
+    named = stored(rows.join(_classes_of_texts(docs, similar), "node").where(~head | (F.col("n") > 1))
+                   .select(F.col("doc_id").alias("_id"), F.col("node").alias("_node"), head.alias("_head")), "copies")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_node") == F.col("_node"))
     wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    left = keyed.join(copies, (F.col("doc_id") == F.col("_id")) & (F.col("_text_node") == F.col("_node")), "left")
-    return left.where(F.col("_id").isNull() | wordless).select(*docs.columns)
+    alone = keyed.join(named, same, "left").where(F.col("_node").isNull() | wordless)
+    repeated = keyed.where(~wordless).join(named.where("_head"), same).dropDuplicates(["_text_node"])
+    return alone.select(*docs.columns).union(repeated.select(*docs.columns))
