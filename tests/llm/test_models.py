@@ -1,6 +1,7 @@
 """Scoring models: exact small cases, and held-out accuracy on the stored tables."""
 
 import itertools
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,23 @@ def test_word_probability_sums_all_segmentations():
     assert model.predict(pa.array(["12 !", None, "—", "ab"]))[0] == ["und", "und", "und", "x"]
 
 
+def test_long_pieces_and_words_count_whole():
+    pieces = ["abcdefghi", "a", "b", "c", "d", "e", "f", "g", "h", "i"]
+    chance = np.array([0.5, *[0.05] * 9, 1e-7])[:, None]
+    model = language.LanguageModel(["x"], language.PieceTable([p.encode() for p in pieces]), chance)
+    one = 0.5 + 0.05**9
+    for times in (1, 3, 400):
+        assert np.allclose(model.odds(pa.array(["abcdefghi" * times])), times * np.log(one))
+    grid, _, _ = model._distinct(pa.array(["abcdefghi" * 400]))
+    used = grid.expected(chance, np.ones((1, 1)))[:, 0]
+    assert np.allclose(used[:2], [400 * 0.5 / one, 400 * 0.05**9 / one])
+
+
+def test_vocabulary_keeps_every_piece_of_letters():
+    pieces = language.vocabulary(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    assert max(map(len, pieces)) == 24 and all(p.decode().isalpha() for p in pieces)
+
+
 def test_line_probabilities_match_enumeration():
     rng = np.random.default_rng(1)
     sizes = [3, 0, 1, 5]

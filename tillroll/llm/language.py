@@ -23,8 +23,6 @@ from tillroll.llm.textarrays import byte_codes, mix, slices, words_of
 #: Documents of known language that the models are fitted on, at most.
 SAMPLE = 3_000
 ROUNDS = 4
-#: Longer pieces are left out, and longer words are read in parts of this many bytes.
-LONGEST_PIECE, LONGEST_WORD = 6, 24
 #: Probability of a byte that no piece covers, and what a piece never seen in a language counts.
 UNKNOWN, UNSEEN = 1e-7, 0.1
 
@@ -38,7 +36,7 @@ def vocabulary(path: str) -> list[bytes]:
 
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size())}
-    return sorted(b for p in pieces if p.isalpha() and len(b := p.encode()) <= LONGEST_PIECE)
+    return sorted(p.encode() for p in pieces if p.isalpha())
 
 
 class PieceTable:
@@ -48,6 +46,7 @@ class PieceTable:
 
     def __init__(self, pieces: list[bytes]):
         self.size = len(pieces)
+        self.longest = max(map(len, pieces), default=1)
         codes = np.array([self._code(p) for p in pieces], np.uint64)
         self.slots = np.full(1 << self.BITS, -1, np.int32)
         self.codes = np.r_[codes, np.uint64(0)]
@@ -72,33 +71,57 @@ class PieceTable:
 
 @dataclass
 class Lattice:
-    """Every piece at every place of some words, listed by where it ends, then by its length."""
+    """Every piece at every place of some words, which come longest first.
+
+    A node is a number of bytes read of a word. Nodes are numbered by these bytes, then by word, so
+    that ``level[i]`` is the node of the first word after i bytes. Probabilities are logarithms:
+    those of long words are too small for a float.
+    """
 
     length: np.ndarray
-    arcs: list[tuple[int, int, np.ndarray, np.ndarray]]  #: end, size, words, pieces
-
-    def forward(self, chance: np.ndarray) -> np.ndarray:
-        """``ways[i, w]``: per language, the summed probability of all ways to cut i bytes of w."""
-        ways = np.zeros((int(self.length.max(initial=0)) + 1, len(self.length), chance.shape[1]))
-        ways[0] = 1
-        for end, size, words, pieces in self.arcs:
-            ways[end][words] += ways[end - size].take(words, 0) * chance.take(pieces, 0)
+    level: np.ndarray
+    begin: np.ndarray  #: the node that each piece starts from, in the order of the nodes it ends in
+    end: np.ndarray
+    piece: np.ndarray
+
+    def forward(self, logs: np.ndarray) -> np.ndarray:
+        """Per node and language, the summed probability of all ways to cut the bytes before it."""
+        ways = np.zeros((self.level[-1], logs.shape[1]))
+        first = np.searchsorted(self.end, np.arange(self.level[-1] + 1))
+        for low, high in zip(self.level[1:-1], self.level[2:]):
+            ways[low:high] = self._summed(ways, logs, self.begin, self.piece, first[low : high + 1])
         return ways
 
+    @staticmethod
+    def _summed(ways: np.ndarray, logs: np.ndarray, other: np.ndarray, piece: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Add up the pieces of each node; those of node i begin at ``first[i]``."""
+        own = slice(first[0], first[-1])
+        terms = ways.take(other[own], 0) + logs.take(piece[own], 0)
+        at = first[:-1] - first[0]
+        most = np.maximum.reduceat(terms, at)
+        terms -= np.repeat(most, np.diff(first), 0)
+        return most + np.log(np.add.reduceat(np.exp(terms), at))
+
     def total(self, ways: np.ndarray) -> np.ndarray:
-        return ways[self.length, np.arange(len(self.length))]
+        return ways[self.level[self.length] + np.arange(len(self.length))]
 
     def expected(self, chance: np.ndarray, times: np.ndarray) -> np.ndarray:
         """How often each piece is used in each language, over words seen ``times`` often."""
-        ways, rest = self.forward(chance), np.zeros((self.length.max() + 1, len(self.length), chance.shape[1]))
-        rest[self.length, np.arange(len(self.length))] = times / self.total(ways)
-        counts = np.zeros_like(chance)
-        for end, size, words, pieces in reversed(self.arcs):
-            flow = rest[end, words] * chance[pieces]
-            rest[end - size, words] += flow
-            used = flow * ways[end - size, words]
-            for k in range(chance.shape[1]):
-                counts[:, k] += np.bincount(pieces, used[:, k], len(chance))
+        logs = np.log(chance)
+        ways = self.forward(logs)
+        # What is left of a word after a node, by the same sums from the other side.
+        rest = np.zeros_like(ways)
+        order = np.argsort(self.begin, kind="stable")
+        end, piece = self.end[order], self.piece[order]
+        first = np.searchsorted(self.begin[order], np.arange(self.level[-1] + 1))
+        for i in range(len(self.level) - 3, -1, -1):
+            low, n = self.level[i], self.level[i + 2] - self.level[i + 1]
+            rest[low : low + n] = self._summed(rest, logs, end, piece, first[low : low + n + 1])
+        word = self.end - self.level[np.searchsorted(self.level, self.end, side="right") - 1]
+        whole, counts = self.total(ways), np.zeros_like(chance)
+        for k in range(chance.shape[1]):
+            share = np.exp(ways[self.begin, k] + logs[self.piece, k] + rest[self.end, k] - whole[word, k])
+            counts[:, k] = np.bincount(self.piece, share * times[word, 0], len(chance))
         return counts
 
 
@@ -113,21 +136,25 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
 
 def lattice(data: np.ndarray, start: np.ndarray, length: np.ndarray, table: PieceTable) -> Lattice:
-    """All pieces in words of at most LONGEST_WORD bytes. Words must come longest first."""
-    codes = np.zeros((int(length.max(initial=0)) + 1, len(start)), np.uint64)
-    arcs = []
-    for end in range(1, len(codes)):
-        n = int(np.searchsorted(-length, -end, side="right"))
-        codes[end, :n] = codes[end - 1, :n] * _BASE + _LETTERS[data[start[:n] + end - 1]]
-        for size in range(1, min(end, LONGEST_PIECE) + 1):
-            power = np.uint64(pow(int(_BASE), size, 1 << 64))
-            piece = table.find(codes[end, :n] - codes[end - size, :n] * power)
-            if size == 1:
-                piece[piece < 0] = table.size
-            words = np.flatnonzero(piece >= 0)
-            if len(words):
-                arcs.append((end, size, words, piece[words]))
-    return Lattice(length, arcs)
+    """All pieces in some words, whatever their length. Words must come longest first."""
+    longest = int(length.max(initial=0))
+    alive = np.searchsorted(-length, -np.arange(longest + 1), side="right")
+    level = np.r_[0, np.cumsum(alive)]
+    word = np.repeat(np.arange(len(length)), length)
+    at = np.arange(len(word)) - np.repeat(np.cumsum(length) - length, length)
+    code, found = np.zeros(len(word), np.uint64), []
+    for size in range(1, min(longest, table.longest) + 1):
+        inside = at + size <= length[word]
+        word, at, code = word[inside], at[inside], code[inside]
+        code = code * _BASE + _LETTERS[data[start[word] + at + size - 1]]
+        piece = table.find(code)
+        if size == 1:
+            piece[piece < 0] = table.size
+        some = np.flatnonzero(piece >= 0)
+        found.append((level[at[some]] + word[some], level[at[some] + size] + word[some], piece[some]))
+    begin, end, piece = (np.concatenate(x) for x in zip(*found)) if found else np.zeros((3, 0), int)
+    order = np.argsort(end, kind="stable")
+    return Lattice(length, level, begin[order], end[order], piece[order])
 
 
 @dataclass
@@ -136,23 +163,18 @@ class LanguageModel:
     table: PieceTable
     chance: np.ndarray  #: per piece, and last for an unknown byte, a probability in each language
 
-    def _parts(self, texts: pa.Array):
-        """The lattice of all distinct word parts, and per part of a word its text and that part."""
+    def _distinct(self, texts: pa.Array) -> tuple[Lattice, np.ndarray, np.ndarray]:
+        """The lattice of all distinct words, and per word its text and its place in the lattice."""
         data, start, length, row, which = _words(texts)
-        parts = np.maximum(-(-length // LONGEST_WORD), 1)
-        first = np.r_[0, np.cumsum(parts)]
-        word = np.repeat(np.arange(len(start)), parts)
-        begin = (np.arange(len(word)) - first[word]) * LONGEST_WORD
-        size = np.minimum(length[word] - begin, LONGEST_WORD)
-        order = np.argsort(-size, kind="stable")
-        grid = lattice(data, (start[word] + begin)[order], size[order], self.table)
-        return grid, word[order], len(start), row, which
+        order = np.argsort(-length, kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return lattice(data, start[order], length[order], self.table), row, place[which]
 
     def odds(self, texts: pa.Array) -> np.ndarray:
         """Per text and language, the log-probability of all its words."""
-        grid, word, n, row, which = self._parts(texts)
-        logs = np.log(grid.total(grid.forward(self.chance)))
-        own = np.stack([np.bincount(word, x, n) for x in logs.T], axis=1)
+        grid, row, which = self._distinct(texts)
+        own = grid.total(grid.forward(np.log(self.chance)))
         return np.stack([np.bincount(row, x[which], len(texts)) for x in own.T], axis=1)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -179,10 +201,10 @@ def fit_languages(docs: DataFrame, vocabulary_path: str, sample: int = SAMPLE) -
     columns = []
     for name in names:
         own = pa.array(" ".join(t or "" for t, x in zip(texts, langs) if x == name).split(" "), pa.string())
-        grid, word, n, _, which = model._parts(pc.utf8_lower(own))
-        times = np.bincount(which, minlength=n)[word][:, None]
+        grid, _, which = model._distinct(pc.utf8_lower(own))
+        times = np.bincount(which, minlength=len(grid.length))[:, None]
         chance = model.chance.copy()
-        for _ in range(ROUNDS if len(word) else 0):
+        for _ in range(ROUNDS if len(which) else 0):
             counts = grid.expected(chance, times) + UNSEEN
             chance = counts / counts.sum()
             chance[-1] = UNKNOWN
