@@ -63,6 +63,14 @@ def test_vocabulary_keeps_every_piece_of_letters():
     assert max(map(len, pieces)) == 24 and all(p.decode().isalpha() for p in pieces)
 
 
+def test_every_good_document_is_trusted(spark, scratch):
+    """Made-up texts that are all labelled good: trusted text and corpus are the same."""
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.format_string("a%d b%d", "id", "id").alias("text"))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{scratch}/labels.parquet")
+    assert jobs.rule_verdicts(spark, scratch).where("abs(log_ratio) > 1e-9").count() == 0
+
+
 def test_line_probabilities_match_enumeration():
     rng = np.random.default_rng(1)
     sizes = [3, 0, 1, 5]

@@ -15,9 +15,6 @@ from tillroll.llm.columns import matches
 from tillroll.llm.learning import fold
 from tillroll.session import new_work_dir
 
-#: Labelled good documents that the quality rules trust, at most; the lowest hashes are taken.
-TRUSTED_DOCUMENTS = 20_000
-
 
 def default_tokenizer() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
@@ -41,8 +38,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts and verdict of every document, with labelled good documents as trusted text."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    trusted = (_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS))
+    trusted = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
     verdicts = quality_rules.apply_quality_rules(docs, quality_rules.log_ratios(docs, trusted))
     return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                            "n_repeat_words", "base_failed", "kept", "log_ratio")

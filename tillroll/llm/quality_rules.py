@@ -58,10 +58,10 @@ def buckets(words: Column, n: int = BUCKETS) -> Column:
 def log_ratios(corpus: DataFrame, trusted_ids: DataFrame, n: int = BUCKETS) -> list[float]:
     """Per bucket, log(probability in trusted texts / probability in the corpus).
 
-    Every document is counted. ``trusted_ids`` (column ``doc_id``) names the trusted ones; it must
-    be small enough to broadcast. Only the ``n`` pairs of counts reach the driver.
+    Every document is counted. ``trusted_ids`` (column ``doc_id``) names the trusted ones, in any
+    number. Only the ``n`` pairs of counts reach the driver.
     """
-    trusted = F.broadcast(trusted_ids.select(F.col("doc_id").alias("_trusted")).distinct())
+    trusted = trusted_ids.select(F.col("doc_id").alias("_trusted")).distinct()
     counts = (
         corpus.select("doc_id", "text")
         .join(trusted, F.col("doc_id") == F.col("_trusted"), "left")
