@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     archives, decontamination, language, line_quality, main_text, near_duplicates,
-    packing, quality_rules, repeats, toxicity,
+    packing, quality_rules, repeats, token_alignment, top_search, toxicity, vector_codes,
 )
 from tillroll.llm.columns import matches
 from tillroll.llm.learning import fold
@@ -104,3 +104,24 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id of its class of near-duplicates."""
     return near_duplicates.find_classes(_table(spark, folder, "documents")).select("doc_id", "class_id")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    vocabularies = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(
+        _table(spark, folder, "documents"), os.path.join(vocabularies, "byte_bpe_50k.tiktoken"),
+        os.path.join(vocabularies, "piece_bpe_32k.model"))
+
+
+def top_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    queries = vectors.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
+    return top_search.find_top(vectors, queries, 20)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The short code of every vector and how much it loses."""
+    return vector_codes.compress_vectors(
+        _table(spark, folder, "embeddings").withColumnRenamed("embedding", "vector"))
