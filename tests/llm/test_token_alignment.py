@@ -17,7 +17,7 @@ def aligned(tokens, rows):
     """Every document's numbers, by sets of token ends."""
     linked, documents, out = [], collections.Counter(), []
     for doc, text in rows:
-        (a,), (b,) = tokens.encode([text])
+        a, b = (ids[0].tolist() for ids in tokens.encode([text]))
         a_ends = [sum(len(tokens.a_bytes[x]) for x in a[:i + 1]) for i in range(len(a))]
         b_ends = [sum(len(tokens.b_bytes[x]) for x in b[:i + 1]) for i in range(len(b))]
         groups, begin = [], 0

@@ -14,7 +14,6 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from tillroll.llm.graph import stored
 from tillroll.llm.textarrays import slices
 
 #: Bytes of text that are merged together, unless a single text is longer.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: About how many tokens of a long text are merged one after the other.
 STRETCH = 256
 #: Groups with more links than this are counted by distinct tokens instead of being written out.
@@ -64,16 +63,18 @@ class TokenPair:
         self.a_sizes = np.array([len(self.a_bytes.get(i, b"")) for i in range(max(self.a_bytes) + 1)])
         self.b_sizes = np.array([len(token) for token in self.b_bytes])
 
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
+    def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The A and B ids of every text; none where they don't give back its bytes."""
-        texts = [text or "" for text in texts]
-        a = [self.bpe.encode_ordinary(" " + text) if text else [] for text in texts]
-        b = self.model.encode(texts, num_threads=1) if texts else []
-        for i, text in enumerate(texts):
+        a_ids, b_ids = [], []
+        for text in texts:
+            a, b = (self.bpe.encode_ordinary(" " + text), self.model.encode(text)) if text else ([], [])
             # Byte-level tokens are stretches of the text itself; the model may normalise what it reads.
-            if b"".join(map(self.b_bytes.__getitem__, b[i])) != b" " + text.encode():
-                a[i], b[i] = [], []
-        return a, b
+            if text and b"".join(map(self.b_bytes.__getitem__, b)) != b" " + text.encode():
+                a, b = [], []
+            # Lists of numbers take nine times as much memory.
+            a_ids.append(np.array(a, np.int32))
+            b_ids.append(np.array(b, np.int32))
+        return a_ids, b_ids
 
 
 def common_cuts(a_ends: np.ndarray, a_first: np.ndarray, b_ends: np.ndarray,
@@ -165,7 +166,7 @@ def align(tokens: TokenPair, texts: list[str | None]) -> tuple[dict[str, list],
     sides = []
     for ids, sizes in zip(tokens.encode(texts), (tokens.a_sizes, tokens.b_sizes)):
         first = np.r_[0, np.cumsum([len(x) for x in ids], dtype=np.int64)]
-        flat = np.fromiter(chain.from_iterable(ids), np.int64, first[-1])
+        flat = np.concatenate([np.zeros(0, np.int64), *ids])
         sides += [flat, first, np.cumsum(sizes[flat])]
     a, a_first, a_ends, b, b_first, b_ends = sides
     a_cuts, b_cuts = common_cuts(a_ends, a_first, b_ends, b_first)
