@@ -95,3 +95,37 @@ def test_segments_cover_every_store_once(spark, small_dir, current):
         by_seg.setdefault(r["segment"], []).append(r["avg_week_sales"])
     means = [np.mean(by_seg[s]) for s in sorted(by_seg)]
     assert means == sorted(means)
+
+
+def test_forecast_accuracy_sees_no_later_weeks(spark, small_dir):
+    facts = open_warehouse(spark, small_dir).open_by_batch().select(
+        "batch_no", "store_id", "dept_id", "date_id", "store_weekly_sales")
+    rows = models.forecast_accuracy_of(facts).collect()
+    key = lambda r: (r["batch_no"], r["store_id"], r["dept_id"])
+    assert len({key(r) for r in rows}) == len(rows)
+    known = {}
+    for r in facts.where("store_weekly_sales is not null").collect():
+        known.setdefault(key(r), {})[r["date_id"]] = r["store_weekly_sales"]
+    dates = {}
+    for r in facts.select("batch_no", "date_id").distinct().collect():
+        dates.setdefault(r["batch_no"], []).append(r["date_id"])
+    errors = {}
+    for r in rows:
+        held = sorted(dates[r["batch_no"]])[-4:]
+        sales = [y for d, y in known[key(r)].items() if d in held]
+        before = {d: y for d, y in known[key(r)].items() if d not in held}
+        assert (r["weeks"], r["actual_sales"]) == (len(sales), sum(sales))
+        if not before:
+            assert r["forecast_sales"] is r["abs_error"] is r["error_rate"] is r["naive_error"] is None
+            continue
+        assert r["naive_error"] == sum(abs(before[max(before)] - y) for y in sales)
+        assert r["abs_error"] >= abs(r["forecast_sales"] - float(r["actual_sales"])) - 1e-6
+        ours, naive = errors.get(r["batch_no"], (0, 0))
+        errors[r["batch_no"]] = ours + r["abs_error"], naive + float(r["naive_error"])
+    assert len(errors) == 4 and all(ours < naive for ours, naive in errors.values())
+    # Doubling what is held out changes no forecast.
+    latest = {b: sorted(d)[-4] for b, d in dates.items()}
+    held = F.create_map(*[F.lit(x) for pair in latest.items() for x in pair])[F.col("batch_no")] <= F.col("date_id")
+    doubled = facts.withColumn("store_weekly_sales", F.expr("store_weekly_sales") * F.when(held, 2).otherwise(1))
+    assert {key(r): r["forecast_sales"] for r in models.forecast_accuracy_of(doubled).collect()} == pytest.approx(
+        {key(r): r["forecast_sales"] for r in rows})

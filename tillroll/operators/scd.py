@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.functions import business_key
+
 STATUSES = ("new", "changed", "same", "absent", "skipped")
 
 
@@ -146,9 +148,8 @@ def scd2_step(
         s = F.col(src)
         fields = [F.col(k).alias(k) for k in keys] + [s[c].alias(c) for c in version_values]
         if fresh:
-            scd_id = F.md5(F.concat_ws(
-                "|", *[F.col(k).cast("string") for k in keys],
-                F.date_format(run_ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+            scd_id = F.md5(F.concat(
+                business_key(*keys), F.lit("|"), F.date_format(run_ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"),
             ))
             fields += [
                 run_ts.alias("insert_dts"), run_ts.alias("update_dts"),

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tillroll.functions import date_key
 from tillroll.schemas import HOLIDAY_LABELS, MEASURES, SLICE_COLUMNS
 
+#: Columns that a slice can be broken down by.
+DIMENSIONS = ("sales_date", "isholiday", "store_type", "store_id", "dept_id")
+
 
 def holiday_flag(label: str | None) -> bool | None:
     """The flag a holiday label selects, or None for every date (unknown labels included)."""
@@ -76,31 +79,57 @@ def mean_of(total, count):
     return F.when(count > 0, total.cast("double") / count)
 
 
-def sales_kpis(slice_df: DataFrame) -> DataFrame:
-    """One row: row count, total and mean sales, distinct stores and departments.
+def slice_breakdown(
+    slice_df: DataFrame, dimensions: Sequence[str] = ("store_type", "dept_id"),
+    subtotals: bool = False,
+) -> DataFrame:
+    """The headline figures of every combination of the chosen columns' values in the slice.
+
+    ``dimensions`` are any of :data:`DIMENSIONS`; NULL is a value like others. Figures: row count,
+    total and mean sales, distinct stores and departments. Without dimensions there is one row for
+    the whole slice, even an empty one.
+
+    With ``subtotals`` there are also rows for the first columns alone, down to the grand total. A
+    last column ``grouped_by`` then tells how many of the columns a row is grouped by; the others
+    are NULL in it.
 
-    Rows are first combined per (store, department) so the two distinct counts run over the
-    small grouped set rather than the detail rows.
+    Rows are first combined per store and department, so the distinct counts run over the small
+    grouped set rather than the detail rows.
     """
-    per_pair = slice_df.groupBy("store_id", "dept_id").agg(
+    dims = list(dict.fromkeys(dimensions))
+    unknown = [d for d in dims if d not in DIMENSIONS]
+    if unknown:
+        raise ValueError(f"cannot group by {', '.join(unknown)}; choose from {', '.join(DIMENSIONS)}")
+    cells = slice_df.groupBy(*dict.fromkeys([*dims, "store_id", "dept_id"])).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("store_weekly_sales").alias("total"),
         F.count("store_weekly_sales").alias("n"),
     )
-    agg = per_pair.agg(
+    figures = [
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("row_count"),
         total_of("total").alias("total_sales"),
         F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
         F.count_distinct("store_id").alias("store_count"),
         F.count_distinct("dept_id").alias("dept_count"),
-    )
-    return agg.select(
-        "row_count", "total_sales",
+    ]
+    level = []
+    if subtotals:
+        level = ["grouped_by"]
+        figures.append((F.lit(len(dims)) - F.bit_count(F.grouping_id()) if dims else F.lit(0))
+                       .cast("bigint").alias("grouped_by"))
+    groups = cells.rollup(*dims) if subtotals and dims else cells.groupBy(*dims)
+    return groups.agg(*figures).select(
+        *dims, "row_count", "total_sales",
         mean_of(F.col("total_sales"), F.col("n")).alias("avg_sales"),
-        F.col("store_count").cast("bigint"), F.col("dept_count").cast("bigint"),
+        F.col("store_count").cast("bigint"), F.col("dept_count").cast("bigint"), *level,
     )
 
 
+def sales_kpis(slice_df: DataFrame) -> DataFrame:
+    """One row: row count, total and mean sales, distinct stores and departments."""
+    return slice_breakdown(slice_df, ())
+
+
 def sales_trend(slice_df: DataFrame) -> DataFrame:
     """Total sales per date present in the slice, ascending; weeks without rows are absent."""
     return (
@@ -128,6 +157,7 @@ def filter_options(date_dim: DataFrame, store_dim: DataFrame) -> dict[str, DataF
 
 
 __all__ = [
-    "MEASURES", "by_holiday", "date_bounds", "distinct_values", "filter_options", "holiday_flag",
-    "in_dates", "in_ids", "mean_of", "sales_kpis", "sales_slice", "sales_trend", "total_of",
+    "DIMENSIONS", "MEASURES", "by_holiday", "date_bounds", "distinct_values", "filter_options", "holiday_flag",
+    "in_dates", "in_ids", "mean_of", "sales_kpis", "sales_slice", "sales_trend", "slice_breakdown",
+    "total_of",
 ]

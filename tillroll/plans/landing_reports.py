@@ -9,17 +9,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import null_tokens, us_date
 from tillroll.operators.loads import type_features, type_sales, type_stores
 from tillroll.operators.scd import differs
+from tillroll.operators.star import total_of
 from tillroll.plans.context import open_warehouse
 from tillroll.plans.warehouse_sql import WAREHOUSE_CTES
+from tillroll.schemas import MARKDOWNS
 from tillroll.sources.extracts import LandedExtracts
 
 SALES_ROW = ["store_id", "dept_id", "dt", "weekly_sales", "isholiday"]
+FEATURE_MEASURES = ["temperature", "fuel_price", *MARKDOWNS, "cpi", "unemployment"]
 CHECKS = (
     "sales_null_key", "sales_bad_date", "sales_repeated_row", "sales_conflicting_key",
     "sales_store_unknown", "sales_no_features", "stores_repeated_id", "features_repeated_key",
@@ -54,6 +57,34 @@ def sales_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_dedup_of(landed_sales(spark, source_dir))
 
 
+def store_week_features_of(sales: DataFrame, features: DataFrame) -> DataFrame:
+    """Each store week's sales with the features of that week, or of the nearest earlier one.
+
+    Weeks and feature dates of a batch and store are put on one time line, where each week sees the
+    last feature date so far; the features then join on equal keys. A store has at most a few hundred
+    weeks. Repeated rows count once; features that differ within a date give a row each. Weeks before
+    a store's first features have none.
+    """
+    store = ["batch_no", "store_id"]
+    known = F.col("store_id").isNotNull() & F.col("dt").isNotNull()
+    weeks = (sales_dedup_of(sales).where(known).groupBy(*store, "dt")
+             .agg(total_of("weekly_sales").alias("week_sales")))
+    features = features.where(known).select(
+        *store, F.col("dt").alias("features_dt"), *FEATURE_MEASURES).distinct()
+    so_far = Window.partitionBy(*store).orderBy("dt").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    dates = features.select(*store, F.col("features_dt").alias("dt"), "features_dt").distinct()
+    line = weeks.unionByName(dates, allowMissingColumns=True).withColumn(
+        "features_dt", F.max("features_dt").over(so_far)).where(F.col("week_sales").isNotNull())
+    return line.join(features, [*store, "features_dt"], "left").select(
+        *store, "dt", "week_sales", "features_dt", *FEATURE_MEASURES)
+
+
+def store_week_features_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store weeks joined to their economic features or the nearest earlier ones."""
+    return store_week_features_of(landed_sales(spark, source_dir), landed_features(spark, source_dir))
+
+
 def _count_by_batch(df: DataFrame, name: str) -> DataFrame:
     return df.groupBy("batch_no").agg(F.count(F.lit(1)).alias("failing")).withColumn(
         "check_name", F.lit(name)
@@ -236,6 +267,25 @@ SALES_DEDUP_SQL = WAREHOUSE_CTES + """
 SELECT batch_no, store_id, dept_id, dt, weekly_sales, isholiday, count(*) AS copies
 FROM raw_sales GROUP BY ALL
 """
+STORE_WEEK_FEATURES_JOIN_SQL = WAREHOUSE_CTES + f"""
+, weeks AS (
+  SELECT batch_no, store_id, dt,
+         CAST(coalesce(sum(weekly_sales), 0) AS DECIMAL(38,2)) AS week_sales
+  FROM (SELECT DISTINCT batch_no, store_id, dept_id, dt, weekly_sales, isholiday FROM raw_sales)
+  WHERE store_id IS NOT NULL AND dt IS NOT NULL GROUP BY batch_no, store_id, dt
+), measured AS (
+  SELECT DISTINCT batch_no, store_id, dt AS features_dt, {', '.join(FEATURE_MEASURES)}
+  FROM raw_features WHERE store_id IS NOT NULL AND dt IS NOT NULL
+), matched AS (
+  SELECT w.batch_no, w.store_id, w.dt, any_value(w.week_sales) AS week_sales,
+         max(m.features_dt) AS features_dt
+  FROM weeks w LEFT JOIN measured m
+    ON m.batch_no = w.batch_no AND m.store_id = w.store_id AND m.features_dt <= w.dt
+  GROUP BY w.batch_no, w.store_id, w.dt
+)
+SELECT w.batch_no, w.store_id, w.dt, w.week_sales, w.features_dt, {', '.join(FEATURE_MEASURES)}
+FROM matched w LEFT JOIN measured m USING (batch_no, store_id, features_dt)
+"""
 DATA_QUALITY_REPORT_SQL = WAREHOUSE_CTES + """
 , checks(check_name) AS (VALUES ('sales_null_key'), ('sales_bad_date'), ('sales_repeated_row'),
   ('sales_conflicting_key'), ('sales_store_unknown'), ('sales_no_features'),

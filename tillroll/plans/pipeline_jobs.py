@@ -161,7 +161,7 @@ SELECT store_id, dept_id, store_type, store_size, insert_date, update_date FROM
 SALES_HISTORY_SQL = WAREHOUSE_CTES + f"""
 SELECT store_id, dept_id, date_id, store_size, {_MEASURES_SQL}, store_type, isholiday,
        insert_dts, update_dts, valid_from, valid_to,
-       md5(concat_ws('|', store_id, dept_id, date_id,
+       md5(concat_ws('|', concat_ws('-', store_id, dept_id, date_id),
                      strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'))) AS scd_id
 FROM history
 """

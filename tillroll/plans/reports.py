@@ -12,12 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import business_key
 from tillroll.operators.ranking import dense_rank_desc
 from tillroll.operators.star import mean_of, total_of
 from tillroll.plans.context import open_warehouse
 from tillroll.plans.pipeline_jobs import current_facts_of
 from tillroll.plans.warehouse_sql import WAREHOUSE_CTES
-from tillroll.schemas import ECONOMIC_FACTORS, MARKDOWNS
+from tillroll.schemas import ECONOMIC_FACTORS, FACT_KEY, MARKDOWNS
 
 SALES = "store_weekly_sales"
 
@@ -89,6 +90,38 @@ def dept_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return dept_performance_of(_current(spark, source_dir, dated=False))
 
 
+def sales_anomalies_of(current: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Facts whose sales lie more than ``limit`` standard deviations from their peers' mean.
+
+    The peers of a fact are all other facts with sales of its store and department. Their mean and
+    deviation follow from the series' count, sum and sum of squares, all exact decimals, so one
+    shuffle by series is enough. Facts with fewer than two peers, or whose peers all have equal
+    sales, are never listed. ``sales_key`` names the fact in one text, as in quality tickets.
+    """
+    series = Window.partitionBy("store_id", "dept_id")
+    x = F.col(SALES)
+    facts = current.where(x.isNotNull()).select(*FACT_KEY, SALES).withColumns({
+        "_peers": (F.count(x).over(series) - 1).cast("decimal(20,0)"),
+        "_sum": F.sum(x).over(series) - x,
+        "_squares": F.sum(x * x).over(series) - x * x,
+    })
+    # The peers' squared deviations, times their number.
+    facts = facts.withColumn("_spread", F.col("_peers") * F.col("_squares") - F.col("_sum") * F.col("_sum"))
+    peers = F.col("_peers").cast("double")
+    deviation = F.sqrt(F.col("_spread").cast("double") / (peers * (peers - 1)))
+    scored = facts.where((F.col("_peers") > 1) & (F.col("_spread") > 0)).withColumn(
+        "expected_sales", F.col("_sum").cast("double") / peers
+    ).withColumn("score", (x.cast("double") - F.col("expected_sales")) / deviation)
+    return scored.where(F.abs("score") > limit).select(
+        *FACT_KEY, business_key(*FACT_KEY).alias("sales_key"), SALES, "expected_sales", "score"
+    )
+
+
+def sales_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current facts far from what the same store and department usually sells."""
+    return sales_anomalies_of(_current(spark, source_dir, dated=False))
+
+
 def store_type_summary_of(typed: DataFrame) -> DataFrame:
     agg = typed.groupBy("store_type").agg(
         F.count_distinct("store_id").alias("stores"),
@@ -518,6 +551,21 @@ SELECT store_id, dept_id, total AS dept_sales,
          AS share
 FROM sdt
 """
+SALES_ANOMALIES_SQL = WAREHOUSE_CTES + """
+, scored AS (
+  SELECT store_id, dept_id, date_id, store_weekly_sales,
+         avg(store_weekly_sales) OVER peers AS expected_sales,
+         stddev_samp(CAST(store_weekly_sales AS DOUBLE)) OVER peers AS deviation,
+         min(store_weekly_sales) OVER peers < max(store_weekly_sales) OVER peers AS varied
+  FROM current WHERE store_weekly_sales IS NOT NULL
+  WINDOW peers AS (PARTITION BY store_id, dept_id
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+)
+SELECT store_id, dept_id, date_id, concat_ws('-', store_id, dept_id, date_id) AS sales_key,
+       store_weekly_sales, expected_sales,
+       (store_weekly_sales - expected_sales) / deviation AS score
+FROM scored WHERE varied AND abs((store_weekly_sales - expected_sales) / deviation) > 3
+"""
 DEPT_OPENINGS_SQL = WAREHOUSE_CTES + """
 , spans AS (
   SELECT store_id, dept_id, min(date) AS first_date, max(date) AS last_date,
