@@ -19,9 +19,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 BUCKETS = 1 << 15
 #: Mean log ratio below which a document resembles the corpus's junk more than trusted text.
-THRESHOLD = -0.1
-#: Added to every bucket's count in both models.
-SMOOTHING = 1.0
+THRESHOLD = -0.15
+#: Added to a bucket's count in trusted texts and to the count expected from the corpus.
+SMOOTHING = 5.0
+#: Places of the hashed ids of trusted documents. Up to about ten million ids nearly all others are told apart.
+FILTER_BITS = 1 << 26
 
 
 def repeated_run_words(words: Column, size: int = 5) -> Column:
@@ -51,31 +53,56 @@ def rule_counts(text: Column, words: Column) -> dict[str, Column]:
 
 def buckets(words: Column, n: int = BUCKETS) -> Column:
     """The buckets of all words and pairs of neighbouring words."""
-    return F.transform(F.concat(run_codes(words, 1), run_codes(words, 2)),
-                       lambda c: c.bitwiseAND(n - 1).cast("int"))
+    def both(codes: Column) -> Column:
+        pairs = F.greatest(F.size(codes) - 1, F.lit(0))
+        return F.concat(codes, F.zip_with(
+            F.slice(codes, 1, pairs), F.slice(codes, 2, pairs), lambda a, b: F.xxhash64(a, b)))
+
+    return F.transform(let(run_codes(words, 1), both), lambda c: c.bitwiseAND(n - 1).cast("int"))
+
+
+def _trusted(corpus: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+    """The documents that ``trusted_ids`` names.
+
+    A table of hashed ids, of bounded size and so broadcast, first drops nearly all others where they
+    are read. What is left is joined by a shuffle at every size, so that texts of other documents
+    stay where they are.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+    ids = trusted_ids.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("_trusted")).distinct()
+    seen = (ids.withColumn("_place", place("_trusted"))
+            .groupBy(F.shiftright("_place", 6).alias("_row"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(_place & 63 as int))")).alias("_bits")))
+    likely = (corpus.select("doc_id", "text").withColumn("_place", place("doc_id"))
+              .join(F.broadcast(seen), F.shiftright("_place", 6) == F.col("_row"))
+              .where(F.expr("shiftrightunsigned(_bits, cast(_place & 63 as int)) & 1 = 1")))
+    return likely.select("doc_id", "text").join(
+        ids.hint("shuffle_hash"), F.col("doc_id") == F.col("_trusted"), "left_semi")
+
+
+def _counted(docs: DataFrame, n: int) -> list[int]:
+    """How many words and pairs of the texts fall into each bucket."""
+    counts = (docs.select(F.explode(buckets(matches(F.col("text"), WORD), n)).alias("bucket"))
+              .groupBy("bucket").count())
+    out = [0] * n
+    for r in counts.collect():
+        out[r["bucket"]] = r["count"]
+    return out
 
 
 def log_ratios(corpus: DataFrame, trusted_ids: DataFrame, n: int = BUCKETS) -> list[float]:
     """Per bucket, log(probability in trusted texts / probability in the corpus).
 
     Every document is counted. ``trusted_ids`` (column ``doc_id``) names the trusted ones, in any
-    number. Only the ``n`` pairs of counts reach the driver.
+    number. Both counts are smoothed by what the corpus alone would lead to expect, so a bucket that
+    hardly occurs says nothing: trusted texts gain no advantage from words that only they have. Only
+    the ``n`` pairs of counts reach the driver.
     """
-    trusted = trusted_ids.select(F.col("doc_id").alias("_trusted")).distinct()
-    counts = (
-        corpus.select("doc_id", "text")
-        .join(trusted, F.col("doc_id") == F.col("_trusted"), "left")
-        .select(F.col("_trusted").isNotNull().cast("bigint").alias("trusted"),
-                matches(F.col("text"), WORD).alias("words"))
-        .select("trusted", F.explode(buckets(F.col("words"), n)).alias("bucket"))
-        .groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.count("*").alias("all"))
-    )
-    ours, theirs = [SMOOTHING] * n, [SMOOTHING] * n
-    for r in counts.collect():
-        ours[r["bucket"]] += r["trusted"]
-        theirs[r["bucket"]] += r["all"]
-    scale = math.log(sum(theirs) / sum(ours))
-    return [math.log(a / b) + scale for a, b in zip(ours, theirs)]
+    every, trusted = _counted(corpus, n), _counted(_trusted(corpus, trusted_ids), n)
+    share = sum(trusted) / max(sum(every), 1)
+    return [math.log((ours + SMOOTHING) / (share * both + SMOOTHING)) for ours, both in zip(trusted, every)]
 
 
 def apply_quality_rules(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD) -> DataFrame:
@@ -88,12 +115,13 @@ def apply_quality_rules(docs: DataFrame, ratios: list[float], threshold: float =
     table = F.split(F.lit(",".join(f"{x:.4g}" for x in ratios)), ",").cast("array<double>")
     score = let(buckets(F.col("_words"), len(ratios)), lambda b: F.aggregate(
         b, F.lit(0.0), lambda total, i: total + F.get(table, i)) / F.greatest(F.size(b), F.lit(1)))
-    text = F.coalesce("text", F.lit(""))
+    values = {**rule_counts(F.coalesce("text", F.lit("")), F.col("_words")), "log_ratio": score}
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    others = [c for c in docs.columns if c not in {*values, "base_failed", "kept"}]
+    # Generated rows are computed once, also under a filter on the verdict.
     return (
-        docs.withColumn("_words", matches(F.col("text"), WORD))
-        .withColumns({**rule_counts(text, F.col("_words")), "log_ratio": score})
-        .drop("_words")
+        docs.select(*others).withColumn("_words", matches(F.col("text"), WORD))
+        .select(*others, F.inline(F.array(F.struct(*[value.alias(name) for name, value in values.items()]))))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold))
     )
