@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.graph import components, stored
+from tillroll.llm.lookup import mark_likely
 from tillroll.llm.textarrays import mix, slices, windows, words_of
 
 SHINGLE = 5
@@ -34,6 +35,8 @@ BANDS = PASSES * BINS // ROWS
 CELLS = 1 << 16
 #: About how many members of a band are laid beside each other at once.
 BLOCK = 256
+#: To how many tasks the blocks of a band are dealt at most.
+SPREAD = 32
 #: How many members a stray is compared with in the first round, and how many times more in each later one.
 NEAREST, GROWTH = 16, 256
 #: Passes that choose these members. More samples than bands need tell who can be similar.
@@ -287,6 +290,7 @@ def _classes_of_texts(docs: DataFrame, similar: float) -> DataFrame:
                   .where("size > 2 and low <> high"))
         return (now.where("node <> leader").join(crowds, "band")
                 .select("band", "node", "class", F.expr("class <> main").alias("stray"),
+                        F.ceil(F.col("size") / BLOCK).alias("blocks"),
                         F.pmod(F.xxhash64("node", "band"), F.ceil(F.col("size") / BLOCK)).alias("block")))
 
     first = divided()
@@ -294,10 +298,12 @@ def _classes_of_texts(docs: DataFrame, similar: float) -> DataFrame:
                       .mapInArrow(_sketches(weights), "node long, sketch binary, independent double"), "sketches")
     laid, most = first.withColumn("floor", F.lit(2**63 - 1)), NEAREST
     while True:
-        blocks = (laid.join(sketches, "node").groupBy("band", "block")
+        blocks = (laid.join(sketches, "node").groupBy("band", "block", F.least("blocks", F.lit(SPREAD)).alias("spread"))
                   .agg(F.collect_list(F.struct("node", "class", "stray", "sketch", "independent", "floor")).alias("members")))
-        strays = blocks.select("band", F.filter("members", lambda m: m["stray"]).alias("strays")).where(F.size("strays") > 0)
-        near = (blocks.join(strays, "band").select("strays", "members")
+        strays = blocks.select("band", "spread", F.filter("members", lambda m: m["stray"]).alias("strays")).where(F.size("strays") > 0)
+        # The blocks of a large band are dealt to several tasks, and its strays go to each of them.
+        strays = strays.select("band", F.explode(F.sequence(F.lit(0), F.col("spread") - 1)).alias("part"), "strays")
+        near = (blocks.withColumn("part", F.pmod("block", "spread")).join(strays, ["band", "part"]).select("strays", "members")
                 .mapInArrow(_nearest(similar, most), "a long, b long, place long")
                 .groupBy("a").agg(F.sort_array(F.collect_set(F.struct("place", "b")), asc=False).alias("near")))
         near = stored(near.select("a", F.slice("near", 1, most).alias("near")), "near")
@@ -346,8 +352,12 @@ def drop_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame
     head = F.expr("node = head and doc_id <=> class_id")
     named = stored(rows.join(_classes_of_texts(docs, similar), "node").where(~head | (F.col("n") > 1))
                    .select(F.col("doc_id").alias("_id"), F.col("node").alias("_node"), head.alias("_head")), "copies")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_node") == F.col("_node"))
+    # Texts that surely have no copy stay where they are; only the others are shuffled.
+    marked = mark_likely(keyed, ["doc_id", "_text_node"], named, ["_id", "_node"])
     wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    alone = keyed.join(named, same, "left").where(F.col("_node").isNull() | wordless)
-    repeated = keyed.where(~wordless).join(named.where("_head"), same).dropDuplicates(["_text_node"])
-    return alone.select(*docs.columns).union(repeated.select(*docs.columns))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_node") == F.col("_node"))
+    looked_up = marked.where(F.col("_likely") & ~wordless).join(named.hint("shuffle_hash"), same, "left")
+    alone = marked.where(~F.col("_likely") | wordless).select(*docs.columns).union(
+        looked_up.where(F.col("_node").isNull()).select(*docs.columns))
+    repeated = looked_up.where("_head").dropDuplicates(["_text_node"])
+    return alone.union(repeated.select(*docs.columns))

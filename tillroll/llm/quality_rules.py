@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import covered, let, matches, run_codes
+from tillroll.llm.lookup import mark_likely
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
@@ -22,8 +23,6 @@ BUCKETS = 1 << 15
 THRESHOLD = -0.15
 #: Added to a bucket's count in trusted texts and to the count expected from the corpus.
 SMOOTHING = 5.0
-#: Places of the hashed ids of trusted documents. Up to about ten million ids nearly all others are told apart.
-FILTER_BITS = 1 << 26
 
 
 def repeated_run_words(words: Column, size: int = 5) -> Column:
@@ -64,20 +63,11 @@ def buckets(words: Column, n: int = BUCKETS) -> Column:
 def _trusted(corpus: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """The documents that ``trusted_ids`` names.
 
-    A table of hashed ids, of bounded size and so broadcast, first drops nearly all others where they
-    are read. What is left is joined by a shuffle at every size, so that texts of other documents
-    stay where they are.
+    Nearly all others are dropped where they are read. What is left is joined by a shuffle at every
+    size, so that texts of other documents stay where they are.
     """
-    def place(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-
     ids = trusted_ids.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("_trusted")).distinct()
-    seen = (ids.withColumn("_place", place("_trusted"))
-            .groupBy(F.shiftright("_place", 6).alias("_row"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(_place & 63 as int))")).alias("_bits")))
-    likely = (corpus.select("doc_id", "text").withColumn("_place", place("doc_id"))
-              .join(F.broadcast(seen), F.shiftright("_place", 6) == F.col("_row"))
-              .where(F.expr("shiftrightunsigned(_bits, cast(_place & 63 as int)) & 1 = 1")))
+    likely = mark_likely(corpus.select("doc_id", "text"), ["doc_id"], ids, ["_trusted"]).where("_likely")
     return likely.select("doc_id", "text").join(
         ids.hint("shuffle_hash"), F.col("doc_id") == F.col("_trusted"), "left_semi")
 
