@@ -90,6 +90,19 @@ def test_sequences_hold_every_token_once(spark):
     assert len({r.sequence_id for r in rows}) <= -(-sum(r.length for r in rows) // 2048) + 2
 
 
+def test_packing_is_as_tight_with_many_partitions(spark):
+    lengths = [random.Random(i).randint(1, 900) for i in range(3000)]
+    pieces = spark.createDataFrame([(i, 0, n, None) for i, n in enumerate(lengths)], "doc_id long, piece int, length long, offset string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (8, 200):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            packed = packing.pack_pieces(pieces).select("sequence_id").distinct().count()
+            assert packed <= -(-sum(lengths) // 2048) + 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_pipeline_packs_what_its_stages_keep(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     packed = corpus_pipeline.run(spark, small_dir)

@@ -213,12 +213,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there.
 
     A sequence holds at most ``capacity`` ids without gaps. Pieces are grouped by a hash of their
-    columns, up to 50,000 at a time; each group wastes less than about one sequence.
+    columns, up to 50,000 at a time; each group wastes less than about one sequence. Adaptive
+    execution sizes the groups by the amount of pieces, whatever the number of shuffle partitions.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    parts = max(1, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
-    return pieces.repartition(parts, "doc_id", "piece").mapInArrow(_pack(capacity), schema)
+    return pieces.repartition("doc_id", "piece").mapInArrow(_pack(capacity), schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
