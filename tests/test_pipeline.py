@@ -183,3 +183,22 @@ def test_versions_touch_and_never_overlap(spark, scratch):
     at_t2 = wh.facts_at(T2).where("store_id = 1 AND dept_id = 1 AND date_id = 20100205").first()
     assert at_t2["store_weekly_sales"] == Decimal("101.00")
     assert wh.facts_at(dt.datetime(2023, 1, 1)).count() == 0
+
+
+def test_history_stores_changes_and_starts_anew_after_many(spark, scratch):
+    def sales(amount):
+        return edited(SALES, lambda r: r[:3] == ("1", "1", "02/05/2010"), {3: amount})
+
+    batches = [{"sales": sales(f"{100 + b}.00"), "ts": T1 + dt.timedelta(days=b)} for b in range(6)]
+    folder = write_landing(spark, f"{scratch}/landing", batches)
+    wh = Warehouse(spark, f"{scratch}/wh", LandedExtracts.in_folder(spark, folder))
+    wh.refresh()
+    keys = wh.open_versions().count()
+    written = [spark.read.parquet(f"{scratch}/wh/history/batch_no={b}/part=open").count() for b in range(1, 7)]
+    # Each batch restates one fact. Once over half as many versions as there are facts were opened, all are written.
+    assert written[0] == keys and written[1] == 1 and keys in written[2:] and written.count(1) >= 3
+    for b in range(1, 7):
+        state = wh.open_versions(b)
+        assert state.count() == keys
+        assert state.where("store_id = 1 and dept_id = 1 and date_id = 20100205").first()["store_weekly_sales"] == 99 + b
+        assert wh.open_by_batch().where(f"batch_no = {b}").drop("batch_no").exceptAll(state).count() == 0

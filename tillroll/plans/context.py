@@ -13,19 +13,25 @@ import hashlib
 from pyspark.sql import SparkSession
 
 from tillroll.plans.warehouse import Warehouse
-from tillroll.session import shared_root
+from tillroll.session import file_state, shared_root
 from tillroll.sources.extracts import LandedExtracts
 
+#: Changes whenever what is stored, or how, changes: older warehouses are then left alone.
+FORMAT = 2
 _OPEN: dict[tuple[str, str], Warehouse] = {}
+_SEEN: dict[tuple[str, str], tuple] = {}
 
 
 def warehouse_location(spark: SparkSession, source_dir: str) -> str:
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/tillroll/warehouse-{digest}"
+    return f"{shared_root(spark)}/tillroll/warehouse-{FORMAT}-{digest}"
 
 
 def open_warehouse(spark: SparkSession, source_dir: str, refresh: bool = True) -> Warehouse:
-    """The warehouse fed by ``source_dir``, refreshed with every landed batch."""
+    """The warehouse fed by ``source_dir``, refreshed with every landed batch.
+
+    Its manifest is only read again after the manifest's files changed.
+    """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
     wh = _OPEN.get(key)
     if wh is None:
@@ -33,5 +39,8 @@ def open_warehouse(spark: SparkSession, source_dir: str, refresh: bool = True) -
         wh = Warehouse(spark, warehouse_location(spark, source_dir), landed)
         _OPEN[key] = wh
     if refresh:
-        wh.refresh()
+        files = file_state(spark, wh.landed.paths["manifest"])
+        if _SEEN.get(key) != files:
+            wh.refresh()
+            _SEEN[key] = files
     return wh

@@ -15,11 +15,16 @@ Layout under the warehouse location::
     enriched/batch_no=b         the wide sales table of batch b
     date_dim/batch_no=b         date dimension after batch b
     store_dim/batch_no=b        store and department dimension after batch b
-    history/batch_no=b/part=open     open versions after batch b (the history's state)
+    history/batch_no=b/part=open     versions opened by batch b
     history/batch_no=b/part=closed   versions closed at batch b's run instant, written once
-    history/batch_no=b/part=status   each key's change status in batch b
+    history/batch_no=b/part=status   change status of each key that batch b reports
     quarantine/batch_no=b       sales rows kept out of the history, with the reason
     runs/batch_no=b             the run record (counts), written last
+
+The history is stored as changes. Now and then a batch also writes the versions it left as they were,
+so that the versions open after it lie in one place; later states start from there. This happens once
+the versions opened since the last time exceed half of those open, so stored rows grow with changes
+and reading a state touches at most about half as many rows again.
 """
 
 from __future__ import annotations
@@ -28,7 +33,7 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import date_key
@@ -40,7 +45,7 @@ from tillroll.operators.scd import batch_facts, scd2_step
 from tillroll.schemas import (
     CARRIED, FACT_KEY, FACT_VALUES, HISTORY_COLUMNS, OPEN_END, TRACKED, VERSION_VIEW_COLUMNS,
 )
-from tillroll.sources.extracts import LandedExtracts, run_times
+from tillroll.sources.extracts import LandedExtracts
 from tillroll.session import path_exists
 from tillroll.sources.tables import publish_view
 
@@ -62,7 +67,7 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.landed = landed
-        self._done: list[tuple[int, dt.datetime]] | None = None
+        self._records: list[Row] | None = None
 
     # -- paths and partition reads ---------------------------------------------------------
 
@@ -101,10 +106,17 @@ class Warehouse:
 
         Read once per warehouse object and kept up to date by :meth:`refresh`.
         """
-        if self._done is None:
-            rows = self.run_log().select("batch_no", "run_ts").orderBy("batch_no").collect()
-            self._done = [(r["batch_no"], r["run_ts"]) for r in rows]
-        return list(self._done)
+        return [(r["batch_no"], r["run_ts"]) for r in self._run_records()]
+
+    def _run_records(self) -> list[Row]:
+        """The stored run records, ascending: counts, file digest and ``state_from``, the batch whose
+        open versions the state after this batch starts from."""
+        if self._records is None:
+            self._records = []
+            if path_exists(self.spark, self._dir("runs")):
+                rows = self.spark.read.parquet(self._dir("runs")).collect()
+                self._records = sorted(rows, key=lambda r: r["batch_no"])
+        return self._records
 
     def last_batch(self) -> int:
         done = self.completed()
@@ -112,9 +124,13 @@ class Warehouse:
             raise RuntimeError("no batch has been applied yet; run refresh() first")
         return done[-1][0]
 
-    def landed_batches(self) -> list[tuple[int, dt.datetime]]:
-        rows = run_times(self.landed.manifest()).orderBy("batch_no").collect()
-        return [(r["batch_no"], r["run_ts"]) for r in rows]
+    def landed_batches(self) -> dict[int, tuple[dt.datetime, str]]:
+        """Run instant of every landed batch, ascending, and a digest of its manifest rows."""
+        manifest = self.landed.manifest()
+        digest = F.sum(F.xxhash64(*manifest.columns).cast("decimal(38,0)")).cast("string")
+        rows = manifest.groupBy("batch_no").agg(
+            F.max("landed_at").alias("run_ts"), digest.alias("digest")).orderBy("batch_no").collect()
+        return {r["batch_no"]: (r["run_ts"], r["digest"]) for r in rows}
 
     # -- the pipeline ----------------------------------------------------------------------
 
@@ -126,12 +142,13 @@ class Warehouse:
         job that scans the landed extracts once; dimensions and history then advance batch by
         batch, since each batch's changes depend on the state the previous one left.
         """
-        self._done = None
+        self._records = None
         done = {b for b, _ in self.completed()}
+        landed = self.landed_batches()
         wanted = None if batches is None else set(batches)
         prev = max(done) if done else None
         pending = []
-        for batch_no, run_ts in self.landed_batches():
+        for batch_no, (run_ts, _) in landed.items():
             if batch_no in done:
                 continue
             if wanted is not None and batch_no not in wanted:
@@ -139,7 +156,9 @@ class Warehouse:
             if prev is not None and batch_no < prev:
                 raise RuntimeError(f"batch {batch_no} landed after batch {prev} was applied")
             pending.append((batch_no, run_ts))
-        self._check_unchanged(done)
+        for r in self._run_records():
+            if landed.get(r["batch_no"], (None, None))[1] != r["files"]:
+                raise RuntimeError(f"the files of batch {r['batch_no']} changed after it was applied")
         if not pending:
             if done:
                 self.versions("sales_versions")
@@ -155,29 +174,13 @@ class Warehouse:
         for batch_no, run_ts in pending:
             step_counts = counts if counts is not None else self._load_pending([(batch_no, run_ts)])
             try:
-                self._apply(batch_no, run_ts, prev, step_counts)
+                self._apply(batch_no, run_ts, prev, step_counts, landed[batch_no][1])
             finally:
-                self._done = None
+                self._records = None
             prev = batch_no
         self.versions("sales_versions")
         return self.run_log().orderBy("batch_no")
 
-    def _file_digests(self) -> dict[int, str]:
-        """A digest of each batch's manifest rows."""
-        files = self.landed.manifest()
-        rows = files.groupBy("batch_no").agg(
-            F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).cast("string").alias("digest"))
-        return {r["batch_no"]: r["digest"] for r in rows.collect()}
-
-    def _check_unchanged(self, done: set[int]) -> None:
-        """Fail if the files of a batch that was already applied are no longer those applied."""
-        if not done:
-            return
-        now = self._file_digests()
-        for r in self.spark.read.parquet(self._dir("runs")).select("batch_no", "files").collect():
-            if now.get(r["batch_no"]) != r["files"]:
-                raise RuntimeError(f"the files of batch {r['batch_no']} changed after it was applied")
-
     def _write_batches(self, df: DataFrame, table: str, batches: list[int]) -> Observation:
         """Write ``df`` (with ``batch_no``) replacing only its batches' partitions of ``table``;
         returns per-batch row counts observed during the write."""
@@ -223,7 +226,8 @@ class Warehouse:
         return counts
 
     def _apply(
-        self, b: int, run_ts: dt.datetime, prev: int | None, counts: dict[str, dict[int, int]]
+        self, b: int, run_ts: dt.datetime, prev: int | None, counts: dict[str, dict[int, int]],
+        files: str,
     ) -> None:
         spark = self.spark
         ts = ts_literal(run_ts)
@@ -243,8 +247,15 @@ class Warehouse:
         pairs.write.mode("overwrite").parquet(self._part_dir("store_dim", b))
 
         prev_open = None
+        state_from, prev_total = b, 0
         if prev is not None:
-            prev_open = self.spark.read.parquet(f"{self._part_dir('history', prev)}/part=open")
+            prev_open = self.open_versions(prev)
+            records = self._run_records()
+            last = records[-1]
+            prev_total = last["total_versions"]
+            since = sum(r["keys_new"] + r["keys_changed"] for r in records if r["batch_no"] > last["state_from"])
+            if 2 * since <= last["open_versions"]:
+                state_from = last["state_from"]
         facts = batch_facts(enriched, FACT_KEY, FACT_VALUES)
         step = scd2_step(prev_open, facts, FACT_KEY, TRACKED, CARRIED, ts)
         status_obs = Observation("status")
@@ -255,7 +266,11 @@ class Warehouse:
               for s in ("new", "changed", "same", "absent", "skipped")],
             F.count(F.when(F.col("part") == "open", 1)).alias("open"),
         )
-        step.write.mode("overwrite").partitionBy("part").parquet(self._part_dir("history", b))
+        untouched = ~F.col("status").isin("new", "changed") & (F.col("part") == "open")
+        derived = is_status & (F.col("status") == "absent")
+        if state_from != b:
+            derived = derived | untouched
+        step.where(~derived).write.mode("overwrite").partitionBy("part").parquet(self._part_dir("history", b))
 
         status = self.spark.read.parquet(f"{self._part_dir('history', b)}/part=status")
         self._quarantine(sales, status).write.mode("overwrite").parquet(
@@ -263,9 +278,6 @@ class Warehouse:
         )
 
         st = status_obs.get
-        prev_total = 0
-        if prev is not None:
-            prev_total = self.run_log().where(F.col("batch_no") == prev).first()["total_versions"]
         record = (
             b, run_ts,
             counts["raw_sales"][b],
@@ -279,8 +291,8 @@ class Warehouse:
         schema = ", ".join(
             f"{c} {'timestamp_ntz' if c == 'run_ts' else 'bigint'}" for c in RUN_COLUMNS
         )
-        spark.createDataFrame([record], schema).drop("batch_no").withColumn(
-            "files", F.lit(self._file_digests()[b])
+        spark.createDataFrame([record], schema).drop("batch_no").withColumns(
+            {"files": F.lit(files), "state_from": F.lit(state_from).cast("bigint")}
         ).coalesce(1).write.mode(
             "overwrite"
         ).parquet(self._part_dir("runs", b))
@@ -324,30 +336,47 @@ class Warehouse:
     def open_versions(self, batch_no: int | None = None) -> DataFrame:
         """Versions current right after ``batch_no`` ran (default: the latest batch)."""
         b = self.last_batch() if batch_no is None else batch_no
-        return self.spark.read.parquet(f"{self._part_dir('history', b)}/part=open").select(
-            *HISTORY_COLUMNS
-        )
+        base = next(r["state_from"] for r in self._run_records() if r["batch_no"] == b)
+        parts = self._read_table("history").where(F.col("batch_no").between(base, b))
+        opened = parts.where(F.col("part") == "open").select(*HISTORY_COLUMNS)
+        if base == b:
+            return opened
+        closed = parts.where((F.col("part") == "closed") & (F.col("batch_no") > base))
+        return opened.join(closed.select("scd_id"), "scd_id", "left_anti").select(*HISTORY_COLUMNS)
 
     def open_by_batch(self) -> DataFrame:
-        """Open versions after every completed batch, tagged with that ``batch_no``."""
-        parts = self._history_parts()
-        return parts.where(F.col("part") == "open").select("batch_no", *HISTORY_COLUMNS)
+        """Open versions after every completed batch, tagged with that ``batch_no``.
+
+        A version is open after the batches that ran from its start until before its end.
+        """
+        runs = F.array(*[F.struct(F.lit(b).cast("bigint").alias("batch_no"), ts_literal(ts).alias("run_ts"))
+                         for b, ts in self.completed()])
+        lived = F.filter(runs, lambda r: (r["run_ts"] >= F.col("valid_from"))
+                         & F.coalesce(r["run_ts"] < F.col("valid_to"), F.lit(True)))
+        versions = self.history().select(F.explode(lived).alias("_run"), *HISTORY_COLUMNS)
+        return versions.withColumn("valid_to", F.lit(None).cast("timestamp_ntz")).select(
+            F.col("_run.batch_no").alias("batch_no"), *HISTORY_COLUMNS)
 
     def history(self) -> DataFrame:
         """Every version: closed ones from each batch that closed them, plus the open ones."""
-        parts = self._history_parts()
-        last = self.last_batch()
-        keep = (F.col("part") == "closed") | (
-            (F.col("part") == "open") & (F.col("batch_no") == last)
-        )
-        return parts.where(keep).select(*HISTORY_COLUMNS)
+        closed = self._history_parts().where(F.col("part") == "closed")
+        return closed.select(*HISTORY_COLUMNS).union(self.open_versions())
 
     def changes(self) -> DataFrame:
-        """Each key's status per batch: new, changed, same, absent or skipped."""
-        parts = self._history_parts()
-        return parts.where(F.col("part") == "status").select(
-            "batch_no", *FACT_KEY, "status"
-        )
+        """Each key's status per batch: new, changed, same, absent or skipped.
+
+        Stored are the keys that a batch reports; absent are those open before it but not reported.
+        """
+        stored = self._history_parts().where(F.col("part") == "status").select(
+            "batch_no", *FACT_KEY, "status")
+        done = [b for b, _ in self.completed()]
+        if len(done) < 2:
+            return stored
+        after = F.create_map(*[F.lit(b).cast("bigint") for pair in zip(done, done[1:]) for b in pair])
+        before = self.open_by_batch().where(F.col("batch_no") < done[-1]).select(
+            after[F.col("batch_no")].alias("batch_no"), *FACT_KEY)
+        absent = before.join(stored, ["batch_no", *FACT_KEY], "left_anti")
+        return stored.union(absent.select("batch_no", *FACT_KEY, F.lit("absent").alias("status")))
 
     def quarantine(self) -> DataFrame:
         return self._read_upto("quarantine", self.last_batch())
@@ -379,8 +408,7 @@ class Warehouse:
         """Versions current at instant ``at`` (``start <= at < end``).
 
         Versions only change at run instants, so these are exactly the open versions after
-        the last batch run at or before ``at``; reading that one snapshot avoids scanning the
-        whole history.
+        the last batch run at or before ``at``.
         """
         epoch = self.epoch_at(at)
         if epoch is None:
