@@ -10,9 +10,13 @@ import os
 import pytest
 
 from tests.sqlcheck import assert_same
-from tillroll.plans import dashboard_jobs, history_reports, landing_reports, pipeline_jobs, reports
+from tillroll.plans import (
+    clean_facts, dashboard_jobs, history_reports, landing_reports, pipeline_jobs, reports, week_totals,
+    withdrawal,
+)
 
-MODULES = (pipeline_jobs, dashboard_jobs, reports, history_reports, landing_reports)
+MODULES = (pipeline_jobs, dashboard_jobs, reports, history_reports, landing_reports, clean_facts,
+           week_totals, withdrawal)
 JOBS = sorted(
     (m.__name__.rsplit(".", 1)[1], name[:-4].lower())
     for m in MODULES for name in dir(m)

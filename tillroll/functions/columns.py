@@ -39,21 +39,27 @@ def _checked(text: Column, value: Column, what: str) -> Column:
     ).otherwise(value)
 
 
+def try_fixed(c: Column | str, precision: int, scale: int) -> Column:
+    """Text to ``decimal(precision, scale)`` like :func:`to_fixed`, but NULL if it does not fit."""
+    return _col(c).try_cast(f"decimal({precision},{scale})")
+
+
 def to_fixed(c: Column | str, precision: int, scale: int) -> Column:
     """Text to ``decimal(precision, scale)``, rounding half away from zero.
 
     NULL stays NULL; any other text that is not a number (or overflows) fails the job.
     """
-    c = _col(c)
-    value = c.try_cast(f"decimal({precision},{scale})")
-    return _checked(c, value, f"decimal({precision},{scale})")
+    return _checked(_col(c), try_fixed(c, precision, scale), f"decimal({precision},{scale})")
+
+
+def try_id(c: Column | str) -> Column:
+    """Text to a ``bigint`` id like :func:`to_id`, but NULL if it is not a number."""
+    return _col(c).try_cast("decimal(38,0)").try_cast("bigint")
 
 
 def to_id(c: Column | str) -> Column:
     """Text to a ``bigint`` id through rounding to an integer (``'12.0'`` is 12, ``'1.5'`` is 2)."""
-    c = _col(c)
-    value = c.try_cast("decimal(38,0)").try_cast("bigint")
-    return _checked(c, value, "integer id")
+    return _checked(_col(c), try_id(c), "integer id")
 
 
 def us_date(c: Column | str) -> Column:

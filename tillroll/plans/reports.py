@@ -282,6 +282,36 @@ def year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return year_over_year_of(_current(spark, source_dir))
 
 
+def like_for_like_of(current: DataFrame) -> DataFrame:
+    """Per date, sales against 364 days earlier, apart for pairs of store and department with facts on
+    both dates, those that opened since and those that closed since.
+
+    Every fact counts for its own date and for the one 364 days later, so that both meet by grouping.
+    """
+    sold = current.where(F.col(SALES).isNotNull() & F.col("date").isNotNull())
+    sides = F.array(F.struct(F.col("date").alias("date"), F.lit(False).alias("ago")),
+                    F.struct(F.date_add("date", 364).alias("date"), F.lit(True).alias("ago")))
+    ago = F.col("side.ago")
+    pairs = sold.select("store_id", "dept_id", SALES, F.explode(sides).alias("side")).groupBy(
+        F.col("side.date").alias("date"), "store_id", "dept_id"
+    ).agg(F.sum(F.when(~ago, F.col(SALES))).alias("now"), F.sum(F.when(ago, F.col(SALES))).alias("ago"))
+    both = F.col("now").isNotNull() & F.col("ago").isNotNull()
+    dates = pairs.groupBy("date").agg(
+        F.count("now").alias("_now"), F.count("ago").alias("_ago"),
+        total_of(F.when(both, F.col("now"))).alias("like_sales"),
+        total_of(F.when(both, F.col("ago"))).alias("like_year_ago"),
+        total_of(F.when(~both, F.col("now"))).alias("opened_sales"),
+        total_of(F.when(~both, F.col("ago"))).alias("closed_sales"),
+    ).where("_now > 0 and _ago > 0").drop("_now", "_ago")
+    before = F.col("like_year_ago").cast("double")
+    return dates.withColumn("like_growth", F.when(before != 0, F.col("like_sales").cast("double") / before - 1))
+
+
+def like_for_like_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each week's growth over the year before: existing departments, openings and closings."""
+    return like_for_like_of(_current(spark, source_dir))
+
+
 def rolling_four_weeks_of(current: DataFrame) -> DataFrame:
     sw = store_weeks(current).withColumn("_day", F.unix_date("date"))
     # One store's weeks per window partition: bounded by the sales span, never by store count.
@@ -585,3 +615,22 @@ SELECT t.store_id, t.total_sales, s.store_size,
        CAST(t.total_sales AS DOUBLE) / nullif(CAST(s.store_size AS DOUBLE), 0) AS sales_per_area
 FROM totals t LEFT JOIN sizes s USING (store_id)
 """
+
+LIKE_FOR_LIKE_SALES_SQL = WAREHOUSE_CTES + """
+, sold AS (
+  SELECT date, store_id, dept_id, store_weekly_sales AS sales FROM current
+  WHERE store_weekly_sales IS NOT NULL
+), pairs AS (
+  SELECT coalesce(n.date, CAST(a.date + INTERVAL 364 DAY AS DATE)) AS date, n.sales AS now, a.sales AS ago
+  FROM sold n FULL JOIN sold a
+    ON a.store_id = n.store_id AND a.dept_id = n.dept_id AND a.date + INTERVAL 364 DAY = n.date
+), sums AS (
+  SELECT date,
+         CAST(coalesce(sum(now) FILTER (ago IS NOT NULL), 0) AS DECIMAL(38,2)) AS like_sales,
+         CAST(coalesce(sum(ago) FILTER (now IS NOT NULL), 0) AS DECIMAL(38,2)) AS like_year_ago,
+         CAST(coalesce(sum(now) FILTER (ago IS NULL), 0) AS DECIMAL(38,2)) AS opened_sales,
+         CAST(coalesce(sum(ago) FILTER (now IS NULL), 0) AS DECIMAL(38,2)) AS closed_sales
+  FROM pairs GROUP BY date HAVING count(now) > 0 AND count(ago) > 0
+)
+SELECT *, CAST(like_sales AS DOUBLE) / nullif(CAST(like_year_ago AS DOUBLE), 0) - 1 AS like_growth FROM sums
+"""

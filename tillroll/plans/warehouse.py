@@ -63,6 +63,9 @@ def ts_literal(value: dt.datetime) -> Column:
 class Warehouse:
     """State tables of the pipeline at ``location``, fed from ``landed``."""
 
+    #: Name of the view that a refresh publishes the versions under; None for no view.
+    view: str | None = "sales_versions"
+
     def __init__(self, spark: SparkSession, location: str, landed: LandedExtracts):
         self.spark = spark
         self.location = location.rstrip("/")
@@ -92,14 +95,15 @@ class Warehouse:
 
     def run_log(self) -> DataFrame:
         """One row per completed batch with its counts (see ``batch_refresh``)."""
-        if not path_exists(self.spark, self._dir("runs")):
+        if not self._has_runs():
             schema = ", ".join(
                 f"{c} {'timestamp_ntz' if c == 'run_ts' else 'bigint'}" for c in RUN_COLUMNS
             )
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.parquet(self._dir("runs"))
-        df = df.withColumn("batch_no", F.col("batch_no").cast("bigint")).select(*RUN_COLUMNS)
-        return df.orderBy("batch_no")
+        return self._read_table("runs").select(*RUN_COLUMNS).orderBy("batch_no")
+
+    def _has_runs(self) -> bool:
+        return path_exists(self.spark, self._dir("runs"))
 
     def completed(self) -> list[tuple[int, dt.datetime]]:
         """Completed batches and their run instants, ascending (one small row per batch).
@@ -113,8 +117,8 @@ class Warehouse:
         open versions the state after this batch starts from."""
         if self._records is None:
             self._records = []
-            if path_exists(self.spark, self._dir("runs")):
-                rows = self.spark.read.parquet(self._dir("runs")).collect()
+            if self._has_runs():
+                rows = self._read_table("runs").collect()
                 self._records = sorted(rows, key=lambda r: r["batch_no"])
         return self._records
 
@@ -136,7 +140,7 @@ class Warehouse:
 
     def refresh(self, batches: Iterable[int] | None = None) -> DataFrame:
         """Apply every landed batch not yet completed, in batch order, then publish the
-        ``sales_versions`` view; returns the run log.
+        versions as a view; returns the run log.
 
         The raw loads and the wide table of all pending batches are built first, each in one
         job that scans the landed extracts once; dimensions and history then advance batch by
@@ -161,7 +165,7 @@ class Warehouse:
                 raise RuntimeError(f"the files of batch {r['batch_no']} changed after it was applied")
         if not pending:
             if done:
-                self.versions("sales_versions")
+                self.versions(self.view)
             return self.run_log().orderBy("batch_no")
         try:
             counts = self._load_pending(pending)
@@ -178,7 +182,7 @@ class Warehouse:
             finally:
                 self._records = None
             prev = batch_no
-        self.versions("sales_versions")
+        self.versions(self.view)
         return self.run_log().orderBy("batch_no")
 
     def _write_batches(self, df: DataFrame, table: str, batches: list[int]) -> Observation:
@@ -344,6 +348,12 @@ class Warehouse:
         closed = parts.where((F.col("part") == "closed") & (F.col("batch_no") > base))
         return opened.join(closed.select("scd_id"), "scd_id", "left_anti").select(*HISTORY_COLUMNS)
 
+    def version_changes(self, batch_no: int) -> DataFrame:
+        """The versions that ``batch_no`` opened and those it closed, with ``part`` open or closed."""
+        rows = self._read_part("history", batch_no)
+        opened = (F.col("part") == "open") & F.col("status").isin("new", "changed")
+        return rows.where(opened | (F.col("part") == "closed")).select("part", *HISTORY_COLUMNS)
+
     def open_by_batch(self) -> DataFrame:
         """Open versions after every completed batch, tagged with that ``batch_no``.
 
