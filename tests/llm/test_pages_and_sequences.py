@@ -46,6 +46,29 @@ def test_minimum_cut_is_the_best_labelling():
         assert worth(main_text.minimum_cut(gains, edges)) == pytest.approx(best)
 
 
+def test_cut_overrules_a_blocks_own_score():
+    """Made-up page: neighbours alone tell a caption from a label, and an advert from an article."""
+    sentence = "A long plain sentence that reads like any other sentence of a well written article does. "
+    page = (f"<div><p>{sentence}<div>Caption</div><p>{sentence * 2}</div>"
+            f"<aside><p>{sentence}Buy it now.</aside><article><h2>Part</h2><ul><li><a href=x>Linked</a></ul></article>")
+    labels = {text.split()[0]: (score > 0, keep) for text, score, keep in main_text.label_blocks(page)}
+    assert labels["Caption"] == (False, True)
+    assert labels["Part"] == labels["Linked"] == (False, True)
+    assert main_text.label_blocks(f"<aside><p>{sentence}</aside>")[0][1:] == (pytest.approx(1.85), False)
+    assert "Buy" not in main_text.main_text(page)
+
+
+def test_block_classifier_learns_from_marked_pages(spark):
+    """Made-up pages whose articles are lists of links, which the general weights call boilerplate."""
+    html = "<article>" + "<li><a href=x>Entry</a>" * 9 + "</article><nav><p>Some words of no use.</nav>"
+    pages = spark.createDataFrame([(i if i else None, html if i % 9 else None) for i in range(60)],
+                                  "page_id long, html string")
+    length, linked, paragraph = main_text.fit_blocks(pages)[1:4]
+    assert linked > main_text.GENERAL[2] and paragraph < main_text.GENERAL[3]
+    assert main_text.fit_blocks(pages.limit(0)) == main_text.GENERAL
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_archives_give_every_page_back(spark, scratch):
     long = "é" * 60
     rows = [(3, "http://a b", long), (1, None, long), (2, "u", "short"), (5, "u", "short"), (7, "u", None),

@@ -1,9 +1,14 @@
 """Main text of web pages, by a minimum cut between content and boilerplate.
 
-A page is cut into blocks of text. A linear classifier over a block's surroundings, links and length
+A page is cut into blocks of text. A logistic classifier over a block's length, links and punctuation
 gives the cost of calling it boilerplate or content; these costs are the capacities from the source
-and to the sink. Blocks that follow each other, and blocks with the same parent element, are joined by
-edges, so that splitting them costs too. The minimum cut is the cheapest labelling of the whole page.
+and to the sink. Elements whose tag, role or class tells what they hold are tied to one of the two.
+Edges join blocks that follow each other, blocks with the same parent, and blocks with the telling
+element around them, so that splitting them costs too. The minimum cut is the cheapest labelling of the
+whole page: it keeps an article's short captions and drops an advert's well-formed sentences.
+
+The classifier is fitted on the blocks of telling elements, whose labels are known, in a sample of the
+pages, and held near general weights.
 """
 
 from __future__ import annotations
@@ -13,6 +18,7 @@ from collections import deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,19 +51,31 @@ BOILERPLATE_NAMES = set(
 #: Names of page headers; inside an article they head the article and stay.
 HEADERS = {"header", "masthead", "topbar"}
 
-WEIGHTS = {"bias": -1.0, "content": 4.0, "boilerplate": -12.0, "paragraph": 1.0, "length": 1.5,
-           "links": -4.0, "sentence": 0.5}
-FOLLOWS, SAME_PARENT = 0.5, 1.0
+#: What the classifier knows about a block: 1, length up to 100 characters, share of linked text,
+#: whether it is a paragraph or page title, whether it ends like a sentence. And its general weights.
+GENERAL = (-1.0, 1.5, -4.0, 1.0, 0.5)
+#: How much the general weights count against the sampled blocks when fitting. Pages that mark their
+#: parts are often tidier than those that don't, so the sample must not have the whole say.
+TRUST = 0.1
+#: Pages that the classifier is fitted on, at most.
+SAMPLE = 2_000
+#: A block's own costs reach up to MOST; edges cost FOLLOWS, SAME_PARENT and, to the telling element
+#: around a block, AROUND: more than its own costs and its other edges together.
+MOST, FOLLOWS, SAME_PARENT, AROUND = 2.0, 0.5, 1.0, 6.0
 
 
 class _Blocks(HTMLParser):
-    """Cuts a page into blocks: (text, classifier score, number of the parent element)."""
+    """Cuts a page into blocks: (text, what the classifier knows, parent element, telling element).
+
+    Elements are known by numbers. That of a telling element is negative if it holds boilerplate; 0
+    stands for none.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, float, int]] = []
-        # Open elements: tag, number, inside content, inside boilerplate, silent.
-        self.open = [("", 0, False, False, False)]
+        self.blocks: list[tuple[str, tuple[float, ...], int, int]] = []
+        # Open elements: tag, number, telling element around, silent.
+        self.open = [("", 0, 0, False)]
         self.count = 0
         self.links = 0
         self.parts: list[str] = []
@@ -70,15 +88,12 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            tag, number, content, boilerplate, _ = self.open[-1]
-            score = WEIGHTS["bias"] + WEIGHTS["length"] * min(len(text) / 100, 1)
-            score += WEIGHTS["content"] * content + WEIGHTS["boilerplate"] * boilerplate
-            score += WEIGHTS["paragraph"] * (tag in ("p", "pre", "blockquote", "h1"))
-            score += WEIGHTS["sentence"] * (text[-1] in ".!?…:;\"”»")
-            if not content:
-                score += WEIGHTS["links"] * min(1, self.linked / len(text))
+            tag, number, around, _ = self.open[-1]
+            # Tenths are enough, and let equal blocks be counted together.
+            known = (1.0, round(min(len(text) / 100, 1), 1), round(min(1, self.linked / len(text)), 1),
+                     float(tag in ("p", "pre", "blockquote", "h1")), float(text[-1] in ".!?…:;\"”»"))
             # A paragraph's parent is what holds it, so that paragraphs side by side share one.
-            self.blocks.append((text, score, self.open[-2][1] if tag == "p" else number))
+            self.blocks.append((text, known, self.open[-2][1] if tag == "p" else number, around))
         self.parts, self.linked = [], 0
 
     def close_until(self, tags: set[str], shields: set[str]) -> None:
@@ -101,7 +116,8 @@ class _Blocks(HTMLParser):
         if tag == "a":
             self.links += 1
             return
-        _, _, content, boilerplate, silent = self.open[-1]
+        _, _, around, silent = self.open[-1]
+        content = around > 0
         own_boilerplate = tag in BOILERPLATE_TAGS or tag in HEADERS and not content
         own_content = tag in CONTENT_TAGS
         if attrs and tag not in ("html", "body"):
@@ -119,8 +135,11 @@ class _Blocks(HTMLParser):
             if tag not in BLOCKS:
                 self.flush()
             self.count += 1
-            self.open.append((tag, self.count, content or own_content, boilerplate or own_boilerplate,
-                              silent or tag in SILENT))
+            if around >= 0 and own_boilerplate:
+                around = -self.count
+            elif not around and own_content:
+                around = self.count
+            self.open.append((tag, self.count, around, silent or tag in SILENT))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -135,7 +154,7 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][4]:
+        if not self.open[-1][3]:
             self.parts.append(data)
             if self.links:
                 self.linked += len(data)
@@ -197,40 +216,92 @@ def minimum_cut(gains: list[float], edges: dict[tuple[int, int], float]) -> list
     return [bool(x) for x in label]
 
 
-def main_text(html: str | None) -> str:
-    """The text of the page's article; empty if there is none."""
+def _blocks(html: str | None) -> list[tuple[str, tuple[float, ...], int, int]]:
     page = _Blocks()
     page.feed(html or "")
     page.close()
     page.flush()
-    edges: dict[tuple[int, int], float] = {}
+    return page.blocks
+
+
+def label_blocks(html: str | None, weights: tuple[float, ...] = GENERAL) -> list[tuple[str, float, bool]]:
+    """Every block of the page: its text, its own score (above 0: content) and whether the cut keeps it."""
+    blocks = _blocks(html)
+    scores = [max(-MOST, min(MOST, sum(w * x for w, x in zip(weights, known)))) for _, known, _, _ in blocks]
+    gains, edges = list(scores), {}
     last: dict[int, int] = {}
-    for i, (_, _, parent) in enumerate(page.blocks):
+    telling: dict[int, int] = {}
+    for i, (_, _, parent, around) in enumerate(blocks):
         if i:
             edges[i - 1, i] = FOLLOWS
         if parent in last:
             edges[last[parent], i] = edges.get((last[parent], i), 0) + SAME_PARENT
         last[parent] = i
-    labels = minimum_cut([score for _, score, _ in page.blocks], edges)
-    return " ".join(block[0] for block, keep in zip(page.blocks, labels) if keep)
+        if around:
+            if around not in telling:
+                telling[around] = len(gains)
+                gains.append(float("inf") if around > 0 else float("-inf"))
+            edges[i, telling[around]] = AROUND
+    labels = minimum_cut(gains, edges)
+    return [(block[0], score, keep) for block, score, keep in zip(blocks, scores, labels)]
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def main_text(html: str | None, weights: tuple[float, ...] = GENERAL) -> str:
+    """The text of the page's article; empty if there is none."""
+    return " ".join(text for text, _, keep in label_blocks(html, weights) if keep)
+
+
+def _known_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for begin in range(0, len(batch), 500):
-            part = batch.slice(begin, 500)
-            texts = [main_text(x.as_py()) for x in part["html"]]
-            columns = {c: part[c] for c in part.schema.names if c != "html"}
-            yield pa.record_batch(columns | {"text": pa.array(texts, pa.string())})
+        for html in batch["html"]:
+            rows = [(*known[1:], around > 0) for _, known, _, around in _blocks(html.as_py()) if around]
+            if rows:
+                yield pa.record_batch([pa.array(x) for x in zip(*rows)],
+                                      ["length", "linked", "paragraph", "sentence", "content"])
+
 
+def fit_blocks(pages: DataFrame, key: str = "page_id", sample: int = SAMPLE) -> tuple[float, ...]:
+    """The classifier's weights, fitted on the blocks of telling elements in at most ``sample`` pages.
+
+    Pages with the lowest hashes of their ``key`` are taken. Equal blocks are counted together on the
+    executors, so only a table of fixed size is collected, however long the pages are.
+    """
+    chosen = pages.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(sample)
+    known = ["length", "linked", "paragraph", "sentence", "content"]
+    rows = (pages.select(key, "html").join(F.broadcast(chosen), key).select("html")
+            .mapInArrow(_known_blocks, "length double, linked double, paragraph double, sentence double, content boolean")
+            .groupBy(*known).count().orderBy(*known).collect())
+    weights = np.array(GENERAL)
+    if not rows:
+        return GENERAL
+    x = np.array([[1.0, *r[:4]] for r in rows])
+    y, n = np.array([float(r["content"]) for r in rows]), np.array([float(r["count"]) for r in rows])
+    n /= n.sum()
+    for _ in range(50):  # Newton's method, held near the general weights
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (n * (p - y)) + TRUST * (weights - GENERAL)
+        bend = (x * (n * p * (1 - p))[:, None]).T @ x + TRUST * np.eye(len(weights))
+        weights = weights - np.linalg.solve(bend, slope)
+    return tuple(map(float, weights))
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+
+def extract_main_text(pages: DataFrame, key: str = "page_id") -> DataFrame:
     """Replace ``html`` by ``text``, the article without menus, adverts, notices, comments and markup.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by one space in page order. Null, empty and textless pages have an empty text. A column
-    ``text`` of ``pages`` is replaced; every other column stays.
+    ``text`` of ``pages`` is replaced; every other column stays. ``key`` chooses the pages that the
+    classifier is fitted on; keys may be null or repeated.
     """
     pages = pages.drop("text")
-    schema = pages.drop("html").withColumn("text", F.lit("")).schema
-    return pages.mapInArrow(_texts, schema)
+    weights = fit_blocks(pages, key)
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, len(batch), 500):
+                part = batch.slice(begin, 500)
+                found = [main_text(x.as_py(), weights) for x in part["html"]]
+                columns = {c: part[c] for c in part.schema.names if c != "html"}
+                yield pa.record_batch(columns | {"text": pa.array(found, pa.string())})
+
+    return pages.mapInArrow(texts, pages.drop("html").withColumn("text", F.lit("")).schema)
