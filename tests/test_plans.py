@@ -2,8 +2,12 @@
 
 import datetime as dt
 
+from tillroll.operators.enrich import sales_facts
+from tillroll.operators.scd import scd2_steps
 from tillroll.plans import dashboard_jobs, reports
 from tillroll.plans.context import open_warehouse
+from tillroll.plans.warehouse import ts_literal
+from tillroll.schemas import CARRIED, FACT_KEY, TRACKED
 
 
 def _plan(df):
@@ -32,3 +36,13 @@ def test_reports_stay_in_the_jvm(spark, small_dir):
         plan = _plan(job(spark, small_dir))
         assert "CartesianProduct" not in plan
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_history_of_all_batches_shuffles_the_sales_once(spark, small_dir):
+    wh = open_warehouse(spark, small_dir)
+    facts = sales_facts(*[wh.raw(f"raw_{t}") for t in ("sales", "features", "stores")], tasks=4)
+    facts = facts.withColumn("run_ts", ts_literal(dt.datetime(2024, 1, 1)))
+    plan = _plan(scd2_steps(None, facts, FACT_KEY, TRACKED, CARRIED, 4))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("REPARTITION_BY_NUM" in line for line in shuffles) == 2, "sales and features, by store week"
+    assert not [line for line in shuffles if "dept_id" in line], "sales facts are not dealt out again"
