@@ -43,6 +43,8 @@ def test_history_of_all_batches_shuffles_the_sales_once(spark, small_dir):
     facts = sales_facts(*[wh.raw(f"raw_{t}") for t in ("sales", "features", "stores")], tasks=4)
     facts = facts.withColumn("run_ts", ts_literal(dt.datetime(2024, 1, 1)))
     plan = _plan(scd2_steps(None, facts, FACT_KEY, TRACKED, CARRIED, 4))
+    # What follows in a subquery only prunes the store rows, and only if Spark can reuse a join for it.
+    plan = plan.split("SubqueryAdaptiveBroadcast")[0]
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert sum("REPARTITION_BY_NUM" in line for line in shuffles) == 2, "sales and features, by store week"
     assert not [line for line in shuffles if "dept_id" in line], "sales facts are not dealt out again"
