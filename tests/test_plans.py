@@ -2,12 +2,13 @@
 
 import datetime as dt
 
-from tillroll.operators.enrich import sales_facts
+from tillroll.operators.enrich import enrich, sales_facts
 from tillroll.operators.scd import scd2_steps
 from tillroll.plans import dashboard_jobs, reports
 from tillroll.plans.context import open_warehouse
-from tillroll.plans.warehouse import ts_literal
+from tillroll.plans.warehouse import FEW_KEYS, ts_literal
 from tillroll.schemas import CARRIED, FACT_KEY, TRACKED
+from tillroll.session import open_files
 
 
 def _plan(df):
@@ -48,3 +49,36 @@ def test_history_of_all_batches_shuffles_the_sales_once(spark, small_dir):
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert sum("REPARTITION_BY_NUM" in line for line in shuffles) == 2, "sales and features, by store week"
     assert not [line for line in shuffles if "dept_id" in line], "sales facts are not dealt out again"
+
+
+def test_wide_table_joins_without_sorting(spark, small_dir):
+    wh = open_warehouse(spark, small_dir)
+    raw = [wh.raw(f"raw_{t}") for t in ("sales", "features", "stores")]
+    plan = _plan(enrich(*raw, wh.run_log().select("batch_no", "run_ts"), tasks=4))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_quarantine_shuffles_no_sales_for_few_skipped_keys(spark, small_dir):
+    wh = open_warehouse(spark, small_dir)
+    sales, status = wh.raw("raw_sales"), wh._read_part("history", 1).where("part = 'status'")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "hashpartitioning" not in _plan(wh._quarantine(sales, status, 10))
+        assert "hashpartitioning" in _plan(wh._quarantine(sales, status, FEW_KEYS + 1))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_tasks_with_several_open_files_do_not_sort_by_partition(spark, scratch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.sql(f"CREATE TABLE parts_written (id BIGINT, part BIGINT) USING parquet PARTITIONED BY (part) LOCATION '{scratch}'")
+    insert = "EXPLAIN INSERT INTO parts_written SELECT id, id % 3 FROM range(100)"
+    try:
+        assert "Sort [" in spark.sql(insert).first()[0]
+        with open_files(spark, 5):
+            assert "Sort [" not in spark.sql(insert).first()[0]
+        assert spark.conf.get(setting) == before
+    finally:
+        spark.sql("DROP TABLE parts_written")
