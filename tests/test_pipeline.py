@@ -202,3 +202,13 @@ def test_history_stores_changes_and_starts_anew_after_many(spark, scratch):
         assert state.count() == keys
         assert state.where("store_id = 1 and dept_id = 1 and date_id = 20100205").first()["store_weekly_sales"] == 99 + b
         assert wh.open_by_batch().where(f"batch_no = {b}").drop("batch_no").exceptAll(state).count() == 0
+
+
+def test_batches_applied_together_store_each_fact_once(spark, scratch):
+    feats = edited(FEATURES, lambda r: r[0] == "1" and r[1] == "02/12/2010", {4: "11.00"})
+    wh = _two(spark, scratch, features=feats)
+    keys = sum(r["keys_new"] + r["keys_changed"] + r["keys_same"] for r in wh.run_log().collect())
+    assert wh._read_table("history").count() == keys == 12
+    assert _open_closed(wh)[1] == wh.open_versions(1).count() == 6
+    assert rows(wh.version_changes(2), "part", "store_id", "dept_id", "date_id") == [
+        ("closed", 1, 1, 20100212), ("open", 1, 1, 20100212)]

@@ -43,6 +43,10 @@ class RestoredWarehouse(Warehouse):
         if table in LOADED:
             return self.current._read_table(table)
         before = self.current._read_table(table).where(F.col("batch_no") < self.withdrawn)
+        if table == "history":
+            # A version that the withdrawn batch or a later one closed is open again.
+            stands = F.col("closed_by").isNull() | (F.col("closed_by") < self.withdrawn)
+            before = before.withColumns({c: F.when(stands, F.col(c)) for c in ("closed_by", "valid_to")})
         if not path_exists(self.spark, self._dir(table)):
             return before
         return before.unionByName(super()._read_table(table))
